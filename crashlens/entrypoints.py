@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import crash_analyses as crash
+from crashlens.plans import unit_analyses as unit
 from crashlens.sources.tables import crash_tables
 
 
@@ -71,3 +72,50 @@ def top_vehicle_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_makes_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return crash.top_makes_speeding(t["charges"], t["primary_person"], t["units"])
+
+
+def males_killed_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unit.males_killed_crashes(_tables(spark, data_dir)["primary_person"])
+
+
+def two_wheelers_charged(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.two_wheelers_charged(t["units"], t["charges"])
+
+
+def top_car_makes_driver_killed_no_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.top_car_makes_driver_killed_no_airbag(t["units"], t["primary_person"])
+
+
+def hit_and_run_licensed_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.hit_and_run_licensed_vehicles(t["units"], t["primary_person"])
+
+
+def top_state_crashes_without_female(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unit.top_state_crashes_without_female(_tables(spark, data_dir)["primary_person"])
+
+
+def makes_by_unit_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unit.makes_by_unit_casualties(_tables(spark, data_dir)["units"])
+
+
+def top_ethnicity_by_body_style_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.top_ethnicity_by_body_style_per_unit(t["units"], t["primary_person"])
+
+
+def top_zips_alcohol_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.top_zips_alcohol_crashes(t["units"], t["primary_person"])
+
+
+def insured_severe_no_property_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.insured_severe_no_property_damage(t["units"], t["damages"])
+
+
+def top_makes_speeding_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return unit.top_makes_speeding_by_unit(t["charges"], t["primary_person"], t["units"])

@@ -68,11 +68,11 @@ def weights_per(
 
 def pair_count_by(
     left: DataFrame,
-    left_group: str | Sequence[str],
+    left_group: str | Sequence[str] | None,
     right: DataFrame,
     right_group: str | Sequence[str] | None,
     name: str,
-    key: str = CRASH,
+    key: str | Sequence[str] = CRASH,
 ) -> DataFrame:
     """Number of (left row, right row) pairs with equal ``key``, per group values.
 
@@ -80,9 +80,10 @@ def pair_count_by(
     values form groups; null keys never pair) without building the product:
     both sides are counted per (key, group) and the counts multiplied.
     """
-    lg = _names(left_group)
+    keys = _names(key)
+    lg = _names(left_group) if left_group else []
     rg = _names(right_group) if right_group else []
-    lw = weights_per(left, [key] + lg, count_name="_n_left")
-    rw = weights_per(right, [key] + rg, count_name="_n_right")
+    lw = weights_per(left, keys + lg, count_name="_n_left")
+    rw = weights_per(right, keys + rg, count_name="_n_right")
     product = F.col("_n_left") * F.col("_n_right")
-    return lw.join(rw, key, "inner").groupBy(*(lg + rg)).agg(F.sum(product).alias(name))
+    return lw.join(rw, keys, "inner").groupBy(*(lg + rg)).agg(F.sum(product).alias(name))
