@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import crash_analyses as crash
+from crashlens.plans import quality
 from crashlens.plans import unit_analyses as unit
+from crashlens.sources.sinks import shared_work_dir, write_table
 from crashlens.sources.tables import crash_tables
 
 
@@ -119,3 +121,67 @@ def insured_severe_no_property_damage(spark: SparkSession, data_dir: str) -> Dat
 def top_makes_speeding_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return unit.top_makes_speeding_by_unit(t["charges"], t["primary_person"], t["units"])
+
+
+def _output(spark: SparkSession, name: str) -> str:
+    """Folder for a derived table of ``name`` in this application's part of the shared work folder."""
+    return f"{shared_work_dir(spark)}/crashlens/{spark.sparkContext.applicationId}/{name}"
+
+
+def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the crash summary table, write it keyed by crash, and return the written table."""
+    t = _tables(spark, data_dir)
+    path = _output(spark, "crash_summary")
+    write_table(
+        quality.crash_summary(
+            t["units"], t["primary_person"], t["charges"], t["damages"],
+            t["restrictions"], t["endorsements"],
+        ),
+        path,
+        key="CRASH_ID",
+    )
+    return spark.read.parquet(path)
+
+
+def deduplicate_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write units without exact repeats, keyed by unit, and return the written table."""
+    path = _output(spark, "units_deduplicated")
+    write_table(quality.deduplicate_units(_tables(spark, data_dir)["units"]), path, key=["CRASH_ID", "UNIT_NBR"])
+    return spark.read.parquet(path)
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_quality_profile(spark, _tables(spark, data_dir))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count orphan rows per table and unit, and write the orphan rows to a quarantine folder."""
+    t = _tables(spark, data_dir)
+    children = {name: t[name] for name in ("primary_person", "charges", "restrictions", "endorsements")}
+    quality.write_orphan_quarantine(t["units"], children, _output(spark, "quarantine"))
+    return quality.orphan_rows(t["units"], children)
+
+
+def top_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.top_charges(_tables(spark, data_dir)["charges"])
+
+
+def licence_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.licence_profile_by_class(t["primary_person"], t["restrictions"], t["endorsements"])
+
+
+def approx_distinct_crashes_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_distinct_crashes_by_make(_tables(spark, data_dir)["units"])
+
+
+def unit_person_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the unit-level detail table keyed by unit and return the written table."""
+    t = _tables(spark, data_dir)
+    path = _output(spark, "unit_person_detail")
+    write_table(
+        quality.unit_person_detail(t["units"], t["primary_person"]),
+        path,
+        key=["CRASH_ID", "UNIT_NBR"],
+    )
+    return spark.read.parquet(path)
