@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import crash_analyses as crash
-from crashlens.plans import quality
+from crashlens.plans import quality, reports
 from crashlens.plans import unit_analyses as unit
 from crashlens.sources.sinks import shared_work_dir, write_table
-from crashlens.sources.tables import crash_tables
+from crashlens.sources.tables import crash_tables, loaded_row_counts, parquet_folder_config
+from crashlens.sources.tables import load_configured_tables as tables_from_config
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -185,3 +186,16 @@ def unit_person_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         key=["CRASH_ID", "UNIT_NBR"],
     )
     return spark.read.parquet(path)
+
+
+def load_configured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the six configured tables by logical name and count the rows loaded per table."""
+    config = parquet_folder_config(data_dir)
+    tables = tables_from_config(spark, config["input_path"], config["files"])
+    return loaded_row_counts(tables)
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job over ``data_dir``, writing reports to the shared work folder."""
+    config = parquet_folder_config(data_dir, _output(spark, "reports"))
+    return reports.run_reports(spark, config, work_dir=_output(spark, "report_work"))

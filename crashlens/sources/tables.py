@@ -247,3 +247,19 @@ def loaded_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# File names of the six tables in a folder of Parquet tables, by logical name.
+PARQUET_FILES = {logical: f"{table}.parquet" for logical, table in LOGICAL_TABLES.items()}
+
+
+def parquet_folder_config(data_dir: str, output_path: str | None = None) -> dict:
+    """Job configuration for a folder holding the six tables as ``<table>.parquet``."""
+    return {"input_path": data_dir, "output_path": output_path, "files": dict(PARQUET_FILES)}
+
+
+# Rows loaded per logical table name.
+LOADED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{logical}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {table}"
+    for logical, table in LOGICAL_TABLES.items()
+)
