@@ -7,11 +7,15 @@ DataFrame; the caller decides when to act on it.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality, reports
 from crashlens.plans import unit_analyses as unit
+from crashlens.streaming import jobs as stream_jobs
 from crashlens.sources.sinks import shared_work_dir, write_table
 from crashlens.sources.tables import crash_tables, loaded_row_counts, parquet_folder_config
 from crashlens.sources.tables import load_configured_tables as tables_from_config
@@ -199,3 +203,44 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job over ``data_dir``, writing reports to the shared work folder."""
     config = parquet_folder_config(data_dir, _output(spark, "reports"))
     return reports.run_reports(spark, config, work_dir=_output(spark, "report_work"))
+
+
+def _stream_args(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]):
+    """Sources, file globs and work folder for a streaming query over ``data_dir``.
+
+    The work folder depends on the data folder, so progress saved for one
+    input is never resumed against another.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    folders = {table: data_dir for table in tables}
+    globs = {table: f"{table}.parquet" for table in tables}
+    return folders, _output(spark, f"streaming/{name}/{digest}"), globs
+
+
+def streaming_motor_vehicle_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders, work, globs = _stream_args(spark, data_dir, "motor_vehicle_units", ("units",))
+    return stream_jobs.streaming_motor_vehicle_units(spark, folders, work, globs)
+
+
+def streaming_top_vehicle_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders, work, globs = _stream_args(spark, data_dir, "top_vehicle_colors", ("units",))
+    return stream_jobs.streaming_top_vehicle_colors(spark, folders, work, globs)
+
+
+def streaming_units_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders, work, globs = _stream_args(spark, data_dir, "units_dedup_ingest", ("units",))
+    return stream_jobs.streaming_units_dedup_ingest(spark, folders, work, globs)
+
+
+def streaming_high_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders, work, globs = _stream_args(
+        spark, data_dir, "high_fatality_crashes", ("units", "primary_person")
+    )
+    return stream_jobs.streaming_high_fatality_crashes(spark, folders, work, globs)
+
+
+def streaming_insured_severe_damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders, work, globs = _stream_args(
+        spark, data_dir, "insured_severe_damage_crashes", ("units", "damages")
+    )
+    return stream_jobs.streaming_insured_severe_damage_crashes(spark, folders, work, globs)
