@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.models import fatality
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality, reports
 from crashlens.plans import unit_analyses as unit
@@ -244,3 +245,10 @@ def streaming_insured_severe_damage_crashes(spark: SparkSession, data_dir: str)
         spark, data_dir, "insured_severe_damage_crashes", ("units", "damages")
     )
     return stream_jobs.streaming_insured_severe_damage_crashes(spark, folders, work, globs)
+
+
+def unit_fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the unit fatality model on the tables in ``data_dir`` and return every unit scored."""
+    t = _tables(spark, data_dir)
+    scored, _auc = fatality.unit_fatality_scores(t["units"], t["primary_person"])
+    return scored
