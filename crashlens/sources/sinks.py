@@ -2,9 +2,11 @@
 
 Derived tables are written with Spark's ``overwrite`` mode, which replaces the
 previous version at the target path as one job.  Tables keyed by a column are
-range-partitioned and sorted on it, so each output file covers a narrow key
-range and Parquet min/max statistics let readers skip files and row groups
-when they look up keys.
+sorted on it within each output file, so Parquet row-group min/max statistics
+let readers skip row groups when they look up keys.  The rows keep the
+partitioning the plan already has (the derived tables come out of an
+aggregation or join on their key), so writing adds no shuffle; range
+partitioning would add a sampling job that recomputes the whole plan.
 """
 
 from __future__ import annotations
@@ -21,17 +23,17 @@ def write_table(
 ) -> None:
     """Write ``df`` to ``path``, replacing an earlier version.
 
-    With ``key``, rows are range-partitioned and sorted by it.  ``partitions``
-    defaults to Spark's shuffle partition setting (adaptive execution may
-    coalesce small ones).
+    With ``key``, rows are sorted by it within each file.  ``partitions``
+    asks for that many files, hash-partitioned on ``key`` (one shuffle).
     """
     out = df
     if key is not None:
         keys = [key] if isinstance(key, str) else list(key)
-        out = (
-            out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
-        )
+        if partitions:
+            out = out.repartition(partitions, *keys)
         out = out.sortWithinPartitions(*keys)
+    elif partitions:
+        out = out.repartition(partitions)
     out.write.mode("overwrite").format(fmt).save(path)
 
 
