@@ -250,5 +250,7 @@ def streaming_insured_severe_damage_crashes(spark: SparkSession, data_dir: str)
 def unit_fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the unit fatality model on the tables in ``data_dir`` and return every unit scored."""
     t = _tables(spark, data_dir)
-    scored, _auc = fatality.unit_fatality_scores(t["units"], t["primary_person"])
+    scored, _auc = fatality.unit_fatality_scores(
+        t["units"], t["primary_person"], work_dir=_output(spark, "fatality_model")
+    )
     return scored

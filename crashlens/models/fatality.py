@@ -144,8 +144,19 @@ def score_units(model: FatalityModel, features: DataFrame) -> DataFrame:
     )
 
 
-def unit_fatality_scores(units: DataFrame, persons: DataFrame) -> tuple[DataFrame, float]:
-    """Fit the model on the given tables and score every unit; also return the held-out AUC."""
+def unit_fatality_scores(
+    units: DataFrame, persons: DataFrame, work_dir: str | None = None
+) -> tuple[DataFrame, float]:
+    """Fit the model on the given tables and score every unit; also return the held-out AUC.
+
+    With ``work_dir`` (a folder shared by the cluster) the feature table is
+    written there once and every later pass (class rate, fitting, evaluation,
+    scoring) reads it, instead of recomputing the unit-person join each time.
+    """
     features = unit_features(units, persons)
+    if work_dir:
+        path = f"{work_dir.rstrip('/')}/unit_features"
+        features.write.mode("overwrite").parquet(path)
+        features = features.sparkSession.read.parquet(path)
     model = fit_fatality_model(features)
     return score_units(model, features), model.held_out_auc

@@ -3,15 +3,16 @@
 Every analysis result becomes numbered report lines ``(report, line_no,
 line)``: the heading first where the report has one, then one line per result
 row in rank order (body style order for the ethnicity report).  All ten
-reports form one DataFrame, so a single Spark job computes them; it is
-written once to the shared work folder (cutting the lineage), and each text
-report is then written from that small table.
+reports are computed as concurrent Spark jobs that write their lines to the
+shared work folder (cutting the lineage), and each text report is then
+written from that small table.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,17 +105,27 @@ def _needs_staging(files: Mapping[str, str], fmt: str | None) -> bool:
     return any(name.lower().endswith((".csv", ".csv.gz")) for name in files.values())
 
 
+def _write_report(lines: DataFrame, name: str, output_path: str) -> None:
+    (
+        lines.filter(F.col("report") == name)
+        .repartition(1)
+        .sortWithinPartitions("line_no")
+        .select("line")
+        .write.mode("overwrite")
+        .text(os.path.join(output_path, name))
+    )
+
+
 def write_text_reports(lines: DataFrame, output_path: str) -> None:
-    """Write one text report per name as ``<output_path>/<report>/``, replacing earlier ones."""
-    for fmt in REPORT_FORMATS:
-        (
-            lines.filter(F.col("report") == fmt.name)
-            .repartition(1)
-            .sortWithinPartitions("line_no")
-            .select("line")
-            .write.mode("overwrite")
-            .text(os.path.join(output_path, fmt.name))
-        )
+    """Write one text report per name as ``<output_path>/<report>/``, replacing earlier ones.
+
+    ``lines`` is the small written lines table; the ten writes are independent
+    jobs, submitted together so the cluster runs them side by side.
+    """
+    with ThreadPoolExecutor(max_workers=len(REPORT_FORMATS)) as pool:
+        futures = [pool.submit(_write_report, lines, fmt.name, output_path) for fmt in REPORT_FORMATS]
+        for future in futures:
+            future.result()
 
 
 def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = None) -> DataFrame:
@@ -143,12 +154,30 @@ def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = Non
             staged[name] = spark.read.parquet(path)
         tables = staged
     lines_path = f"{work}/lines"
-    all_report_lines(spark, tables).repartition(1).write.mode("overwrite").parquet(lines_path)
-    lines = spark.read.parquet(lines_path)
+    write_report_lines(spark, tables, lines_path)
+    lines = spark.read.parquet(lines_path).select("report", "line_no", "line")
     write_text_reports(lines, config["output_path"])
     return lines
 
 
+def write_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
+    """Compute the ten reports as concurrent Spark jobs, each writing ``<path>/report=<name>``.
+
+    The analyses are independent, so submitting them together lets the
+    scheduler overlap their scans and shuffles; each job replaces its own
+    report's lines, which keeps reruns idempotent.
+    """
+    results = analysis_results(tables)
+
+    def compute(fmt: ReportFormat) -> None:
+        lines = report_lines(spark, fmt, results[fmt.name]).drop("report")
+        lines.coalesce(1).write.mode("overwrite").parquet(f"{path}/report={fmt.name}")
+
+    with ThreadPoolExecutor(max_workers=len(REPORT_FORMATS)) as pool:
+        for future in [pool.submit(compute, fmt) for fmt in REPORT_FORMATS]:
+            future.result()
+
+
 def _sql_line(template: str) -> str:
     from string import Formatter
 

@@ -38,3 +38,22 @@ def test_report_files_written_in_order(spark, root, scratch_dir):
         parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
         text = "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts)
         assert text.splitlines() == expected.get(fmt.name, []), fmt.name
+
+
+def test_reports_of_empty_tables(spark, scratch_dir):
+    """Empty tables give the four scalar lines (all 0) and the headings only."""
+    from crashlens.sources.tables import schema_of
+
+    empty = {
+        logical: spark.createDataFrame([], schema_of(tables.LOGICAL_TABLES[logical]))
+        for logical in reports.REPORT_TABLES
+    }
+    path = os.path.join(scratch_dir, "lines")
+    reports.write_report_lines(spark, empty, path)
+    lines = spark.read.parquet(path).select("report", "line_no", "line").orderBy("report", "line_no").collect()
+    got = {(r["report"], r["line_no"]): r["line"] for r in lines}
+    assert got[("analytics_1", 1)] == "Number of crashes with more than 2 males killed: 0"
+    assert got[("analytics_9", 1)] == "Number of distinct Crash IDs meeting the criteria: 0"
+    assert ("analytics_5", 1) not in got
+    assert got[("analytics_10", 1)] == "Top 5 Vehicle Makes where drivers meet the specified criteria:"
+    assert len(got) == 4 + 6
