@@ -56,4 +56,4 @@ def test_reports_of_empty_tables(spark, scratch_dir):
     assert got[("analytics_9", 1)] == "Number of distinct Crash IDs meeting the criteria: 0"
     assert ("analytics_5", 1) not in got
     assert got[("analytics_10", 1)] == "Top 5 Vehicle Makes where drivers meet the specified criteria:"
-    assert len(got) == 4 + 6
+    assert len(got) == 4 + 5  # four scalar lines, five headings
