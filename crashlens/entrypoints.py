@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.models import fatality
+from crashlens.plans import building_blocks as blocks
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality, reports
 from crashlens.plans import unit_analyses as unit
@@ -254,3 +255,142 @@ def unit_fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
         t["units"], t["primary_person"], work_dir=_output(spark, "fatality_model")
     )
     return scored
+
+
+# --- single steps of the analyses, each over the whole tables --------------------------
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.project_columns(_tables(spark, data_dir)["units"])
+
+
+def drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.drop_column(_tables(spark, data_dir)["primary_person"])
+
+
+def derived_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.derived_column(_tables(spark, data_dir)["units"])
+
+
+def qualified_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return blocks.qualified_columns(t["units"], t["primary_person"])
+
+
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_equals(_tables(spark, data_dir)["units"])
+
+
+def filter_not_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_not_equals(_tables(spark, data_dir)["primary_person"])
+
+
+def filter_numeric_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_numeric_threshold(_tables(spark, data_dir)["units"])
+
+
+def filter_string_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_string_threshold(_tables(spark, data_dir)["units"])
+
+
+def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_in_list(_tables(spark, data_dir)["units"])
+
+
+def filter_not_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_not_in_list(_tables(spark, data_dir)["primary_person"])
+
+
+def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_not_null(_tables(spark, data_dir)["primary_person"])
+
+
+def filter_null_or_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_null_or_sentinel(_tables(spark, data_dir)["damages"])
+
+
+def filter_compound(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_compound(_tables(spark, data_dir)["units"])
+
+
+def join_using_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return blocks.join_using_key(t["units"], t["damages"])
+
+
+def join_on_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return blocks.join_on_expression(t["units"], t["primary_person"])
+
+
+def join_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return blocks.join_three_way(t["charges"], t["primary_person"], t["units"])
+
+
+def join_top_n_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.join_top_n_membership(_tables(spark, data_dir)["units"])
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.count_all_rows(_tables(spark, data_dir)["units"])
+
+
+def count_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.count_distinct_makes(_tables(spark, data_dir)["units"])
+
+
+def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.group_count(_tables(spark, data_dir)["primary_person"])
+
+
+def group_count_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return blocks.group_count_two_keys(t["units"], t["primary_person"])
+
+
+def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return blocks.group_sum(t["units"], t["primary_person"])
+
+
+def top_one_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.top_make_per_body_style(_tables(spark, data_dir)["units"])
+
+
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.top_makes(_tables(spark, data_dir)["units"])
+
+
+def top_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.top_licence_state(_tables(spark, data_dir)["primary_person"])
+
+
+def rank_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.makes_ranked_three_to_five(_tables(spark, data_dir)["units"])
+
+
+def string_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.string_like(_tables(spark, data_dir)["units"])
+
+
+def string_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.string_contains(_tables(spark, data_dir)["units"])
+
+
+def add_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.add_measures(_tables(spark, data_dir)["units"])
+
+
+def format_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the ten reports, rendered without writing anything."""
+    t = _tables(spark, data_dir)
+    return reports.all_report_lines(spark, {name: t[name] for name in ("units", "primary_person", "charges", "damages")})
+
+
+def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten text reports and read them back as numbered lines."""
+    out = _output(spark, "report_files")
+    config = parquet_folder_config(data_dir, out)
+    reports.run_reports(spark, config, work_dir=_output(spark, "report_sink_work"))
+    return reports.read_text_reports(spark, out)

@@ -226,3 +226,20 @@ ALL_REPORT_LINES_SQL = "\nUNION ALL\n".join(
         strict=True,
     )
 )
+
+
+def read_text_reports(spark: SparkSession, output_path: str) -> DataFrame:
+    """Read written reports back as ``(report, line_no, line)``.
+
+    Each report folder holds one small text file, read whole and split into
+    numbered lines, so line order is exactly the file's order.
+    """
+    files = spark.read.text(os.path.join(output_path, "analytics_*"), wholetext=True)
+    report = F.regexp_extract(F.col("_metadata.file_path"), r"/(analytics_[0-9]+)/[^/]*$", 1)
+    lines = F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n")
+    exploded = files.filter(F.col("value") != "").select(
+        report.alias("report"), F.posexplode(lines).alias("_position", "line")
+    )
+    return exploded.select(
+        "report", (F.col("_position") + 1).cast("bigint").alias("line_no"), "line"
+    )
