@@ -16,6 +16,7 @@ from crashlens.models import fatality
 from crashlens.plans import building_blocks as blocks
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality, reports
+from crashlens.plans import safety_profiles as safety
 from crashlens.plans import unit_analyses as unit
 from crashlens.streaming import jobs as stream_jobs
 from crashlens.sources.sinks import shared_work_dir, write_table
@@ -394,3 +395,15 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     config = parquet_folder_config(data_dir, out)
     reports.run_reports(spark, config, work_dir=_output(spark, "report_sink_work"))
     return reports.read_text_reports(spark, out)
+
+
+def fatality_rate_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    return safety.fatality_rate_by_body_style(_tables(spark, data_dir)["units"])
+
+
+def deaths_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return safety.deaths_by_hour_of_day(_tables(spark, data_dir)["primary_person"])
+
+
+def alcohol_results_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return safety.alcohol_results_by_age_band(_tables(spark, data_dir)["primary_person"])
