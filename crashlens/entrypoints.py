@@ -20,11 +20,11 @@ from crashlens.plans import safety_profiles as safety
 from crashlens.plans import unit_analyses as unit
 from crashlens.streaming import jobs as stream_jobs
 from crashlens.sources.sinks import shared_work_dir, write_table
-from crashlens.sources.tables import crash_tables, loaded_row_counts, parquet_folder_config
+from crashlens.sources.tables import CrashTables, crash_tables, loaded_row_counts, parquet_folder_config
 from crashlens.sources.tables import load_configured_tables as tables_from_config
 
 
-def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, data_dir: str) -> CrashTables:
     return crash_tables(spark, data_dir)
 
 

@@ -177,17 +177,37 @@ def read_table(
     return _bind_by_name(df, table, strict_key=True)
 
 
-def crash_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Lazy readers for the six tables stored as ``<data_dir>/<table>.parquet``.
+class CrashTables(Mapping):
+    """The six tables stored as ``<data_dir>/<table>.parquet``, opened on first use.
 
-    Nothing is scanned here: each DataFrame is a lazy relation and Spark reads
-    only the columns a query uses.
+    Opening a Parquet table reads its footer to learn the schema (a small
+    Spark job), so a query that needs two tables opens only those two.  Each
+    opened table is a lazy relation: Spark scans only the columns a query uses.
     """
-    base = data_dir.rstrip("/")
-    return {
-        table: read_table(spark, f"{base}/{table}.parquet", table, fmt="parquet")
-        for table in TABLE_SCHEMAS
-    }
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._base = data_dir.rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in TABLE_SCHEMAS:
+            raise KeyError(table)
+        if table not in self._opened:
+            path = f"{self._base}/{table}.parquet"
+            self._opened[table] = read_table(self._spark, path, table, fmt="parquet")
+        return self._opened[table]
+
+    def __iter__(self):
+        return iter(TABLE_SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(TABLE_SCHEMAS)
+
+
+def crash_tables(spark: SparkSession, data_dir: str) -> CrashTables:
+    """The six crash tables under ``data_dir``, each opened when first used."""
+    return CrashTables(spark, data_dir)
 
 
 def load_config(path: str) -> dict:

@@ -56,7 +56,8 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 @pytest.fixture(scope="module")
 def loaded(spark, sf001):
-    return crash_tables(spark, sf001)
+    # Open every table now, so that reading schemas is not counted as building a plan.
+    return dict(crash_tables(spark, sf001).items())
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
