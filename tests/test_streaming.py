@@ -1,4 +1,4 @@
-"""Streaming queries: files arrive in two rounds, the job restarts in between, and the
+"""Streaming queries: files arrive in two deliveries, the job restarts in between, and the
 final result equals the batch analysis over the whole tables."""
 
 from __future__ import annotations
@@ -70,13 +70,13 @@ def test_two_stream_crash_counts_whichever_side_arrives_first(spark, odd, scratc
     folders = _folders(scratch_dir, ("units", "primary_person", "damages"))
     fatal_work = os.path.join(scratch_dir, "fatal")
     damage_work = os.path.join(scratch_dir, "damage")
-    # Round one: all persons and damages, no units yet.
+    # First delivery: all persons and damages, no units yet.
     for table in ("primary_person", "damages"):
         _deliver(spark, odd, table, folders[table], 0)
         _deliver(spark, odd, table, folders[table], 1)
     assert jobs.streaming_high_fatality_crashes(spark, folders, fatal_work).collect()[0][0] == 0
     assert jobs.streaming_insured_severe_damage_crashes(spark, folders, damage_work).collect()[0][0] == 0
-    # Round two: the units arrive, in two deliveries.
+    # Then the units arrive, in two parts.
     _deliver(spark, odd, "units", folders["units"], 0)
     jobs.streaming_high_fatality_crashes(spark, folders, fatal_work).collect()
     _deliver(spark, odd, "units", folders["units"], 1)
