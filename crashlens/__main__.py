@@ -14,6 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from crashlens.plans import quality, reports
+from crashlens.sources.settings import apply_scale_defaults
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import load_config, load_configured_tables
 
@@ -50,16 +51,20 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     config = load_config(args.config)
-    spark = SparkSession.builder.appName("crashlens").getOrCreate()
+    if args.job and not args.output:
+        parser.error("--job needs --output")
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName("crashlens").getOrCreate()
+    apply_scale_defaults(spark)
     try:
         if args.job:
-            if not args.output:
-                parser.error("--job needs --output")
             _run_table_job(spark, config, args.job, args.output)
         else:
             reports.run_reports(spark, config)
     finally:
-        spark.stop()
+        # Stop only a session this command started.
+        if existing is None:
+            spark.stop()
     return 0
 
 

@@ -30,10 +30,6 @@ DAMAGE_LEVEL_COLUMNS = ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID")
 CONTRIB_FACTOR_COLUMNS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID")
 
 
-def col(name: str) -> Column:
-    return F.col(name)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """Disjunction of ``conditions`` (three-valued ``OR``)."""
     items = list(conditions)

@@ -30,11 +30,11 @@ from pyspark.sql.utils import AnalysisException
 
 from crashlens.functions import predicates as P
 from crashlens.operators.ranking import top_k
+from crashlens.sources.settings import ROCKSDB_PROVIDER
 from crashlens.sources.tables import schema_of
 
 UNIT = ["CRASH_ID", "UNIT_NBR"]
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(
