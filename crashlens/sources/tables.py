@@ -145,7 +145,12 @@ def _bind_by_name(df: DataFrame, table: str | None, strict_key: bool) -> DataFra
         if dtype is None or df.schema[name].dataType == dtype:
             out.append(column)
         elif name == KEY_COLUMN and strict_key:
-            out.append(column.cast(dtype).alias(name))
+            # Fail on a key that does not parse, whatever the session's ANSI setting.
+            parsed = column.try_cast(dtype)
+            bad_key = F.raise_error(F.concat(F.lit(f"malformed {KEY_COLUMN}: "), column))
+            out.append(
+                F.when(column.isNotNull() & parsed.isNull(), bad_key).otherwise(parsed).alias(name)
+            )
         else:
             out.append(column.try_cast(dtype).alias(name))
     return df.select(*out)

@@ -56,10 +56,16 @@ def test_table_without_key_is_an_error(spark, scratch_dir):
         read_table(spark, path, "damages")
 
 
-def test_malformed_key_fails_the_job(spark, scratch_dir):
-    path = _write(os.path.join(scratch_dir, "damages_bad.csv"), "CRASH_ID,DAMAGED_PROPERTY\nabc,FENCE\n")
-    with pytest.raises(Exception):
-        read_table(spark, path, "damages").collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_malformed_key_fails_the_job(spark, scratch_dir, ansi):
+    path = _write(os.path.join(scratch_dir, "damages_bad.csv"), "CRASH_ID,DAMAGED_PROPERTY\n12,NONE\nabc,FENCE\n")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="malformed CRASH_ID"):
+            read_table(spark, path, "damages").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 def test_csv_report_job_matches_parquet_job(spark, root, scratch_dir):
