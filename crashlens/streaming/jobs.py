@@ -2,7 +2,9 @@
 
 Each job takes the folder the table files arrive in and a work folder for its
 checkpoint and output.  Running a job again with the same work folder resumes
-from the checkpoint and processes only files that arrived since.
+from the checkpoint and processes only files that arrived since.  Micro-batches
+take at most ``max_files_per_trigger`` files (default 1000), so a large
+backlog is worked off in bounded batches instead of one giant first batch.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from crashlens.operators.relational import count_rows
 from crashlens.sources.tables import schema_of
 from crashlens.streaming import queries as Q
 
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def _glob(globs: dict[str, str] | None, table: str) -> str | None:
     return (globs or {}).get(table)
@@ -28,7 +32,7 @@ def streaming_motor_vehicle_units(
     folders: dict[str, str],
     work: str,
     globs: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running count of motor-vehicle unit rows; returns the count after all available files."""
     Q.use_rocksdb_state(spark)
@@ -47,7 +51,7 @@ def streaming_top_vehicle_colors(
     folders: dict[str, str],
     work: str,
     globs: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     k: int = 10,
 ) -> DataFrame:
     """Per-colour running counts; publishes and returns the top ``k`` after all available files."""
@@ -68,7 +72,7 @@ def streaming_units_dedup_ingest(
     folders: dict[str, str],
     work: str,
     globs: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append each distinct unit once to a clean table; returns that table."""
     Q.use_rocksdb_state(spark)
@@ -89,7 +93,7 @@ def streaming_high_fatality_crashes(
     folders: dict[str, str],
     work: str,
     globs: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Crashes with a male person and a unit with more than two deaths, over two streams."""
     Q.use_rocksdb_state(spark)
@@ -103,7 +107,7 @@ def streaming_insured_severe_damage_crashes(
     folders: dict[str, str],
     work: str,
     globs: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Crashes with a no-property record and an insured, severely damaged unit, over two streams."""
     Q.use_rocksdb_state(spark)
