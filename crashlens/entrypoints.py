@@ -1,8 +1,15 @@
-"""One function per analysis taking ``(spark, data_dir)``.
+"""One function per query taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the crash tables as ``<table>.parquet``.  Each function
-builds lazy readers for the tables it needs and returns the analysis as a lazy
-DataFrame; the caller decides when to act on it.
+opens the tables it needs and returns the query as a lazy DataFrame; the
+caller decides when to act on it.
+
+The queries whose job is to produce something durable do so first and return
+what they produced: derived tables, quarantine folders, text reports, streaming
+checkpoints and the model's feature table are written under
+``<spark.checkpoint.dir>/crashlens/<application id>/``, a folder the whole
+cluster shares; rerunning a query in the same application replaces its earlier
+output (streaming queries resume from their checkpoint).
 """
 
 from __future__ import annotations
@@ -18,10 +25,10 @@ from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality, reports
 from crashlens.plans import safety_profiles as safety
 from crashlens.plans import unit_analyses as unit
-from crashlens.streaming import jobs as stream_jobs
 from crashlens.sources.sinks import shared_work_dir, write_table
 from crashlens.sources.tables import CrashTables, crash_tables, loaded_row_counts, parquet_folder_config
 from crashlens.sources.tables import load_configured_tables as tables_from_config
+from crashlens.streaming import jobs as stream_jobs
 
 
 def _tables(spark: SparkSession, data_dir: str) -> CrashTables:
