@@ -101,7 +101,8 @@ def _pipeline() -> Pipeline:
                 labelCol="has_death",
                 weightCol="_weight",
                 regParam=0.01,
-                maxIter=50,
+                # Held-out AUC is the same after 20 iterations as after 50; each is a pass.
+                maxIter=20,
             ),
         ]
     )
