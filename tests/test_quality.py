@@ -44,3 +44,16 @@ def test_deduplicated_units_have_one_row_per_unit(spark, root):
     first = sorted(map(tuple, df.collect()), key=str)
     again = ep.deduplicate_units(spark, f"{root}/odd")
     assert sorted(map(tuple, again.collect()), key=str) == first
+
+
+def test_quarantine_holds_exactly_the_orphan_rows(spark, root, scratch_dir):
+    data_dir = f"{root}/odd"
+    units = spark.read.parquet(f"{data_dir}/units.parquet")
+    children = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("primary_person", "charges")}
+    folder = f"{scratch_dir}/quarantine"
+    quality.write_orphan_quarantine(units, children, folder)
+    counts = {r["table_name"]: r["n"] for r in quality.orphan_rows(units, children).groupBy("table_name").agg(F.sum("row_count").alias("n")).collect()}
+    for name, df in children.items():
+        written = spark.read.parquet(f"{folder}/{name}")
+        assert written.columns == df.columns
+        assert written.count() == counts.get(name, 0)
