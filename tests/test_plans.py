@@ -79,6 +79,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def _random_side(spark, rng, n, groups, name):
+    """Random rows made up for the test: a hot key, other keys, null keys and null groups."""
     rows = []
     for _ in range(n):
         key = rng.choice([1, 1, 1, 2, 3, None])  # key 1 is hot; null keys never pair

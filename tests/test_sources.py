@@ -19,7 +19,8 @@ def _write(path: str, text: str) -> str:
 
 
 def test_csv_binds_by_name_and_keeps_text(spark, scratch_dir):
-    # Columns in an unusual order, with an extra column, quoted commas and doubled quotes.
+    # Made up for the test: columns in an unusual order, an extra column,
+    # quoted commas and doubled quotes.
     path = _write(
         os.path.join(scratch_dir, "persons.csv"),
         "EXTRA,DRVR_ZIP,CRASH_ID,PRSN_GNDR_ID,DEATH_CNT,PRSN_ETHNICITY_ID\n"
@@ -44,6 +45,7 @@ def test_csv_binds_by_name_and_keeps_text(spark, scratch_dir):
 
 
 def test_header_only_csv_gives_typed_empty_table(spark, scratch_dir):
+    # Made-up files, as in the tests below.
     path = _write(os.path.join(scratch_dir, "units.csv"), "CRASH_ID,DEATH_CNT\n")
     df = read_table(spark, path, "units")
     assert df.count() == 0
