@@ -414,3 +414,16 @@ def deaths_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alcohol_results_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.alcohol_results_by_age_band(_tables(spark, data_dir)["primary_person"])
+
+
+def damage_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return safety.damage_level_distribution(_tables(spark, data_dir)["units"])
+
+
+def top_makes_by_hit_and_run_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return safety.top_makes_by_hit_and_run_units(_tables(spark, data_dir)["units"])
+
+
+def restricted_driver_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return safety.restricted_driver_fatality(t["units"], t["restrictions"])

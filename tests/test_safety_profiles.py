@@ -8,12 +8,13 @@ import pytest
 
 from crashlens import entrypoints as ep
 from crashlens.plans import safety_profiles as safety
-from tests.oracle import duckdb_rows
+from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
     ("fatality_rate_by_body_style", safety.FATALITY_RATE_BY_BODY_STYLE_SQL),
     ("deaths_by_hour_of_day", safety.DEATHS_BY_HOUR_OF_DAY_SQL),
     ("alcohol_results_by_age_band", safety.ALCOHOL_RESULTS_BY_AGE_BAND_SQL),
+    ("restricted_driver_fatality", safety.RESTRICTED_DRIVER_FATALITY_SQL),
 ]
 
 
@@ -35,3 +36,13 @@ def test_matches_sql(spark, root, folder, name, sql):
     assert set(got) == set(expected)
     for key, values in expected.items():
         assert all(_close(a, b) for a, b in zip(got[key], values, strict=True)), (key, got[key], values)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("damage_level_distribution", safety.DAMAGE_LEVEL_DISTRIBUTION_SQL),
+    ("top_makes_by_hit_and_run_units", safety.TOP_MAKES_BY_HIT_AND_RUN_UNITS_SQL),
+], ids=["damage_level_distribution", "top_makes_by_hit_and_run_units"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql_exactly(spark, root, folder, name, sql):
+    data_dir = f"{root}/{folder}"
+    assert_same(getattr(ep, name)(spark, data_dir), data_dir, sql)
