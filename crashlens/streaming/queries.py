@@ -87,17 +87,49 @@ def color_counts(units: DataFrame, missing_label: str = "NA") -> DataFrame:
     )
 
 
+# Slots a group of copies is spread over before the final deduplication.
+COPY_SLOTS = 16
+
+
+def drop_duplicates_spread(
+    df: DataFrame, keys: list[str], slots: int = COPY_SLOTS, keep: list[str] | None = None
+) -> DataFrame:
+    """Streaming ``dropDuplicates(keys)`` that does not funnel a huge group of copies into one task.
+
+    Streaming deduplication has no partial aggregation: every row of a key
+    goes to the one task that owns the key's state.  When the stream comes
+    from files, rows are first deduplicated on (keys, slot), the slot being
+    the row's position in its file modulo ``slots``, which spreads a hot group
+    over ``slots`` tasks; the second deduplication on ``keys`` then sees at
+    most ``slots`` rows of the group.  Both steps are keyed on stable values,
+    so a replayed micro-batch makes the same choices.  ``keep`` projects the
+    rows to those columns before the first shuffle.
+    """
+    columns = keep or df.columns
+    slot = F.pmod(F.col("_metadata.row_index"), F.lit(slots))
+    try:
+        df.select(slot).schema  # resolves only on file sources
+    except AnalysisException:
+        return df.select(*columns).dropDuplicates(keys)
+    spread = (
+        df.select(*columns, slot.alias("_copy_slot"))
+        .dropDuplicates(keys + ["_copy_slot"])
+        .drop("_copy_slot")
+    )
+    return spread.dropDuplicates(keys)
+
+
 def distinct_units(units: DataFrame) -> DataFrame:
     """Each unit once, however late its repeats arrive.
 
     Repeats of a unit are exact copies, so the state only needs the unit key
     (CRASH_ID, UNIT_NBR), not the whole row.
     """
-    return units.dropDuplicates(UNIT)
+    return drop_duplicates_spread(units, UNIT)
 
 
 def _crash_ids(df: DataFrame) -> DataFrame:
-    return df.select("CRASH_ID").dropDuplicates(["CRASH_ID"])
+    return drop_duplicates_spread(df, ["CRASH_ID"], keep=["CRASH_ID"])
 
 
 def crashes_in_both(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -87,3 +87,24 @@ def test_two_stream_crash_counts_whichever_side_arrives_first(spark, odd, scratc
     damages = spark.read.parquet(f"{odd}/damages.parquet")
     assert _rows(fatal) == _rows(crash.high_fatality_crashes(units, persons))
     assert _rows(damage) == _rows(crash.insured_severe_damage_crashes(units, damages))
+
+
+def test_hot_group_of_copies_is_spread_then_deduplicated(spark, odd, scratch_dir):
+    """A unit copied thousands of times (made up for the test) is written once."""
+    from crashlens.streaming import queries as Q
+
+    folders = _folders(scratch_dir, ("units",))
+    units = spark.read.parquet(f"{odd}/units.parquet")
+    hot = units.limit(1)
+    copies = hot.select("*", F.explode(F.array_repeat(F.lit(0), 6000)).alias("_copy")).drop("_copy")
+    units.unionByName(copies).repartition(3).write.mode("append").parquet(folders["units"])
+    work = os.path.join(scratch_dir, "work")
+    jobs.streaming_units_dedup_ingest(spark, folders, work).count()
+    # The same copies arrive again, late.
+    copies.repartition(2).write.mode("append").parquet(folders["units"])
+    final = jobs.streaming_units_dedup_ingest(spark, folders, work)
+    assert _rows(final) == _rows(quality.deduplicate_units(units))
+
+    stream = Q.stream_table(spark, folders["units"], "units")
+    plan = Q.distinct_units(stream)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Deduplicate") == 2
