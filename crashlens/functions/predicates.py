@@ -25,6 +25,8 @@ NON_DAMAGE_LEVELS = ("NA", "NO DAMAGE", "INVALID VALUE")
 SEVERE_AFTER_LEVEL = "DAMAGED 4"
 # Damaged-property text meaning "no damaged property".
 NO_PROPERTY_LABEL = "NONE"
+# A damage level label: "DAMAGED ", a number, then nothing or a space and any text.
+DAMAGE_LEVEL_PATTERN = r"(?s)^DAMAGED ([0-9]+)(?: .*)?\z"
 # Damage-level columns and contributing-factor columns of units.
 DAMAGE_LEVEL_COLUMNS = ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID")
 CONTRIB_FACTOR_COLUMNS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID")
@@ -84,7 +86,7 @@ def damage_level_above(column: str, level: int = 4) -> Column:
     digits than ``level`` is larger.
     """
     c = F.col(column)
-    digits = F.regexp_extract(c, r"^DAMAGED ([0-9]+)(?: .*)?$", 1)
+    digits = F.regexp_extract(c, DAMAGE_LEVEL_PATTERN, 1)
     trimmed = F.regexp_replace(digits, r"^0+", "")
     bound = str(level)
     return (

@@ -236,7 +236,7 @@ def read_text_reports(spark: SparkSession, output_path: str) -> DataFrame:
     """
     files = spark.read.text(os.path.join(output_path, "analytics_*"), wholetext=True)
     report = F.regexp_extract(F.col("_metadata.file_path"), r"/(analytics_[0-9]+)/[^/]*$", 1)
-    lines = F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n")
+    lines = F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")
     exploded = files.filter(F.col("value") != "").select(
         report.alias("report"), F.posexplode(lines).alias("_position", "line")
     )

@@ -94,7 +94,7 @@ def damage_level_distribution(units: DataFrame) -> DataFrame:
     ``insured`` is whether the unit shows liability insurance.
     """
     per_unit = units.select(*UNIT, "VEH_DMAG_SCL_1_ID", "FIN_RESP_TYPE_ID").distinct()
-    digits = F.regexp_extract(F.col("VEH_DMAG_SCL_1_ID"), r"^DAMAGED ([0-9]+)(?: .*)?$", 1)
+    digits = F.regexp_extract(F.col("VEH_DMAG_SCL_1_ID"), P.DAMAGE_LEVEL_PATTERN, 1)
     level = F.when(F.length(digits) > 0, digits.try_cast("int"))
     insured = F.coalesce(P.is_insured(), F.lit(False))
     return per_unit.groupBy(level.alias("damage_level"), insured.alias("insured")).agg(
@@ -104,7 +104,7 @@ def damage_level_distribution(units: DataFrame) -> DataFrame:
 
 DAMAGE_LEVEL_DISTRIBUTION_SQL = """
 WITH u AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_DMAG_SCL_1_ID, FIN_RESP_TYPE_ID FROM units),
-l AS (SELECT TRY_CAST(regexp_extract(VEH_DMAG_SCL_1_ID, '^DAMAGED ([0-9]+)( .*)?$', 1) AS INTEGER) AS damage_level,
+l AS (SELECT TRY_CAST(regexp_extract(VEH_DMAG_SCL_1_ID, '(?s)^DAMAGED ([0-9]+)( .*)?\\z', 1) AS INTEGER) AS damage_level,
              coalesce(FIN_RESP_TYPE_ID IN ('PROOF OF LIABILITY INSURANCE', 'LIABILITY INSURANCE POLICY'), false) AS insured
       FROM u)
 SELECT damage_level, insured, CAST(count(*) AS BIGINT) AS unit_count FROM l GROUP BY damage_level, insured

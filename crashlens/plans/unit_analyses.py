@@ -258,8 +258,8 @@ INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL = """
 WITH severe AS (
   SELECT DISTINCT CRASH_ID FROM units
   WHERE FIN_RESP_TYPE_ID IN ('PROOF OF LIABILITY INSURANCE', 'LIABILITY INSURANCE POLICY')
-    AND (regexp_matches(VEH_DMAG_SCL_1_ID, '^DAMAGED 0*([5-9]|[1-9][0-9]+)( .*)?$')
-      OR regexp_matches(VEH_DMAG_SCL_2_ID, '^DAMAGED 0*([5-9]|[1-9][0-9]+)( .*)?$'))),
+    AND (regexp_matches(VEH_DMAG_SCL_1_ID, '(?s)^DAMAGED 0*([5-9]|[1-9][0-9]+)( .*)?\\z')
+      OR regexp_matches(VEH_DMAG_SCL_2_ID, '(?s)^DAMAGED 0*([5-9]|[1-9][0-9]+)( .*)?\\z'))),
 damaged AS (
   SELECT DISTINCT CRASH_ID FROM damages
   WHERE DAMAGED_PROPERTY IS NOT NULL AND upper(trim(DAMAGED_PROPERTY)) <> 'NONE')
