@@ -3,7 +3,9 @@
 Runs the report job described by the configuration (input folder, output
 folder and the six table file names) on the session spark-submit provides.
 Add ``--job`` to run one of the table-building jobs instead, writing to
-``--output``.
+``--output``; with ``--table`` and ``--buckets`` the table is also registered
+in the catalog, bucketed on its key, so later joins on that key need no
+shuffle.
 """
 
 from __future__ import annotations
@@ -15,24 +17,33 @@ from pyspark.sql import SparkSession
 
 from crashlens.plans import quality, reports
 from crashlens.sources.settings import apply_scale_defaults
-from crashlens.sources.sinks import write_table
+from crashlens.sources.sinks import write_bucketed_table, write_table
 from crashlens.sources.tables import load_config, load_configured_tables
 
 TABLE_JOBS = ("crash_summary", "deduplicate_units", "unit_person_detail", "orphan_quarantine")
 
 
-def _run_table_job(spark: SparkSession, config: dict, job: str, output: str) -> None:
+def _run_table_job(
+    spark: SparkSession, config: dict, job: str, output: str, table: str | None, buckets: int | None
+) -> None:
     t = load_configured_tables(
         spark, config["input_path"], config["files"], config.get("format"), config.get("options")
     )
     units, persons = t["units"], t["primary_person"]
+
+    def save(df, key):
+        if table and buckets:
+            write_bucketed_table(df, output, table, key, buckets)
+        else:
+            write_table(df, output, key=key)
+
     if job == "crash_summary":
         df = quality.crash_summary(units, persons, t["charges"], t["damages"], t["restrict"], t["endorse"])
-        write_table(df, output, key="CRASH_ID")
+        save(df, "CRASH_ID")
     elif job == "deduplicate_units":
-        write_table(quality.deduplicate_units(units), output, key=["CRASH_ID", "UNIT_NBR"])
+        save(quality.deduplicate_units(units), ["CRASH_ID", "UNIT_NBR"])
     elif job == "unit_person_detail":
-        write_table(quality.unit_person_detail(units, persons), output, key=["CRASH_ID", "UNIT_NBR"])
+        save(quality.unit_person_detail(units, persons), ["CRASH_ID", "UNIT_NBR"])
     elif job == "orphan_quarantine":
         children = {
             "primary_person": persons,
@@ -48,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--config", required=True, help="YAML or JSON job configuration")
     parser.add_argument("--job", choices=TABLE_JOBS, help="build a table instead of the reports")
     parser.add_argument("--output", help="output folder for --job")
+    parser.add_argument("--table", help="with --buckets: also register the result as this catalog table")
+    parser.add_argument("--buckets", type=int, help="bucket the table on its key into this many buckets")
     args = parser.parse_args(argv)
 
     config = load_config(args.config)
@@ -58,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     apply_scale_defaults(spark)
     try:
         if args.job:
-            _run_table_job(spark, config, args.job, args.output)
+            _run_table_job(spark, config, args.job, args.output, args.table, args.buckets)
         else:
             reports.run_reports(spark, config)
     finally:

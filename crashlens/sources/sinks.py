@@ -37,6 +37,31 @@ def write_table(
     out.write.mode("overwrite").format(fmt).save(path)
 
 
+def write_bucketed_table(
+    df: DataFrame,
+    path: str,
+    table_name: str,
+    key: str | list[str],
+    buckets: int,
+    fmt: str = "parquet",
+) -> None:
+    """Save ``df`` as catalog table ``table_name`` at ``path``, bucketed and sorted by ``key``.
+
+    Later joins and aggregations on ``key`` between tables bucketed the same
+    way read matching buckets side by side, with no shuffle.  Replaces an
+    earlier version of the table.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    (
+        df.write.mode("overwrite")
+        .format(fmt)
+        .option("path", path)
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .saveAsTable(table_name)
+    )
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 

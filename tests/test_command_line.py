@@ -32,3 +32,24 @@ def test_table_job_writes_crash_summary(spark, odd, scratch_dir):
     assert main(["--config", config, "--job", "crash_summary", "--output", out]) == 0
     summary = spark.read.parquet(out)
     assert summary.count() == summary.select("CRASH_ID").distinct().count() > 0
+
+
+def test_bucketed_tables_join_without_shuffle(spark, odd, scratch_dir):
+    from crashlens.plans import quality
+    from crashlens.sources.sinks import write_bucketed_table
+
+    units = spark.read.parquet(f"{odd}/units.parquet")
+    persons = spark.read.parquet(f"{odd}/primary_person.parquet")
+    key = ["CRASH_ID", "UNIT_NBR"]
+    write_bucketed_table(quality.deduplicate_units(units), f"{scratch_dir}/u", "units_clean_test", key, 8)
+    write_bucketed_table(persons.distinct(), f"{scratch_dir}/p", "persons_clean_test", key, 8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("units_clean_test").join(spark.table("persons_clean_test"), key)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # A sort-merge join of the two bucketed tables, with no shuffle on either side.
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == units.distinct().join(persons.distinct(), key).count()
