@@ -1,0 +1 @@
+"""Models learned from the crash tables with Spark ML."""

@@ -109,3 +109,46 @@ def test_results_do_not_depend_on_partitioning(spark, root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+PRE_AGGREGATED = [
+    "high_fatality_crashes", "top_makes_fatal_no_airbag", "hit_and_run_licensed_makes",
+    "makes_by_casualties", "top_ethnicity_by_body_style", "top_zips_alcohol",
+    "insured_severe_damage_crashes", "top_makes_speeding", "males_killed_crashes",
+    "two_wheelers_charged", "top_car_makes_driver_killed_no_airbag", "hit_and_run_licensed_vehicles",
+    "top_state_crashes_without_female", "makes_by_unit_casualties", "top_ethnicity_by_body_style_per_unit",
+    "top_zips_alcohol_crashes", "insured_severe_no_property_damage", "top_makes_speeding_by_unit",
+    "crash_summary", "licence_profile_by_class",
+]
+
+
+def _hash_exchange_children(plan: str) -> list[str]:
+    """The node directly under each hash-partitioning exchange of a plan's tree string."""
+    lines = plan.splitlines()
+    children = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            depth = line.index("Exchange")
+            for below in lines[i + 1:]:
+                stripped = below.lstrip(" :+-")
+                if stripped and below.index(stripped[0]) > depth:
+                    children.append(stripped)
+                    break
+    return children
+
+
+@pytest.mark.parametrize("name", PRE_AGGREGATED)
+def test_shuffles_carry_only_aggregated_rows(spark, loaded, name):
+    """Without broadcasts every shuffle is fed by an aggregate (or a per-task group limit):
+    rows are folded before they move, so no key's raw rows pile up in one task."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = PLANS[name](loaded, spark)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    children = _hash_exchange_children(plan)
+    assert children, plan
+    reducing = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit")
+    for child in children:
+        assert child.startswith(reducing), (name, child)
