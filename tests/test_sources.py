@@ -89,3 +89,15 @@ def test_csv_report_job_matches_parquet_job(spark, root, scratch_dir):
     from_parquet = reports.run_reports(spark, parquet_config, work_dir=os.path.join(scratch_dir, "work_pq"))
     key = [F.col("report"), F.col("line_no")]
     assert from_csv.orderBy(*key).collect() == from_parquet.orderBy(*key).collect()
+
+
+def test_configured_tables_are_views_under_logical_names(spark, root):
+    data_dir = f"{root}/odd"
+    loaded = tables.load_configured_tables(spark, data_dir, tables.PARQUET_FILES)
+    assert set(loaded) == set(tables.LOGICAL_TABLES)
+    for logical, table in tables.LOGICAL_TABLES.items():
+        expected = spark.read.parquet(f"{data_dir}/{table}.parquet").count()
+        assert spark.table(logical).count() == expected
+    # 'NA' stays a label and postal codes keep their text form.
+    assert spark.table("primary_person").filter("DRVR_ZIP LIKE '0%'").count() > 0
+    assert spark.table("units").filter("VEH_MAKE_ID = 'NA'").count() > 0
