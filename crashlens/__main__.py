@@ -1,4 +1,4 @@
-"""Command-line entry: ``spark-submit crashlens/__main__.py --config crash_reports.yaml``.
+"""Command-line entry: ``spark-submit --py-files crashlens.zip crashlens/__main__.py --config crash_reports.yaml``.
 
 Runs the report job described by the configuration (input folder, output
 folder and the six table file names) on the session spark-submit provides.
