@@ -52,6 +52,21 @@ REPORT_FORMATS = (
 # Logical tables the ten analyses read.
 REPORT_TABLES = ("primary_person", "units", "charges", "damages")
 
+# Columns the ten analyses read from each table; CSV input is staged with these only.
+REPORT_COLUMNS = {
+    "units": (
+        "CRASH_ID", "UNIT_DESC_ID", "VEH_HNR_FL", "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID",
+        "VEH_BODY_STYL_ID", "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID",
+        "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "DEATH_CNT",
+    ),
+    "primary_person": (
+        "CRASH_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_AIRBAG_ID", "TOT_INJRY_CNT", "DEATH_CNT",
+        "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_LIC_CLS_ID", "DRVR_ZIP",
+    ),
+    "charges": ("CRASH_ID", "CHARGE"),
+    "damages": ("CRASH_ID", "DAMAGED_PROPERTY"),
+}
+
 
 def analysis_results(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten analysis results keyed by report name."""
@@ -134,8 +149,9 @@ def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = Non
 
     ``config`` holds ``input_path``, ``output_path`` and ``files`` (logical
     name -> file name), and optionally ``format`` and reader ``options``.
-    CSV inputs are parsed once into Parquet under the shared work folder, so
-    the ten analyses scan columnar data; Parquet inputs are read in place.
+    CSV inputs are parsed once into Parquet under the shared work folder,
+    keeping only the columns the analyses read, so the ten analyses scan
+    columnar data; Parquet inputs are read in place.
     Each run recomputes everything from the inputs, so a rerun after a failed
     or stopped run rewrites every report.
     """
@@ -151,7 +167,9 @@ def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = Non
         staged = {}
         for name, df in tables.items():
             path = f"{work}/staged/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.select(*[c for c in REPORT_COLUMNS[name] if c in df.columns]).write.mode(
+                "overwrite"
+            ).parquet(path)
             staged[name] = spark.read.parquet(path)
         tables = staged
     lines_path = f"{work}/lines"
