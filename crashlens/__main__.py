@@ -5,12 +5,15 @@ folder and the six table file names) on the session spark-submit provides.
 Add ``--job`` to run one of the table-building jobs instead, writing to
 ``--output``; with ``--table`` and ``--buckets`` the table is also registered
 in the catalog, bucketed on its key, so later joins on that key need no
-shuffle.
+shuffle.  ``--stream NAME --work FOLDER`` runs a streaming query over the
+folders the tables' files arrive in, one micro-batch per ``--interval``,
+until stopped; it resumes from ``FOLDER`` after a restart.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -18,7 +21,8 @@ from pyspark.sql import SparkSession
 from crashlens.plans import quality, reports
 from crashlens.sources.settings import apply_scale_defaults
 from crashlens.sources.sinks import write_bucketed_table, write_table
-from crashlens.sources.tables import load_config, load_configured_tables
+from crashlens.sources.tables import LOGICAL_TABLES, load_config, load_configured_tables
+from crashlens.streaming import jobs as stream_jobs
 
 TABLE_JOBS = ("crash_summary", "deduplicate_units", "unit_person_detail", "orphan_quarantine")
 
@@ -54,6 +58,19 @@ def _run_table_job(
         quality.write_orphan_quarantine(units, children, output)
 
 
+def _run_stream(spark: SparkSession, config: dict, name: str, work: str, interval: str) -> None:
+    """Run streaming query ``name`` until it is stopped.
+
+    Each entry of ``files`` names the folder under ``input_path`` that the
+    table's files arrive in.
+    """
+    folders = {
+        LOGICAL_TABLES[logical]: os.path.join(config["input_path"], file_name)
+        for logical, file_name in config["files"].items()
+    }
+    stream_jobs.start_stream(spark, name, folders, work, interval=interval).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="crashlens", description=__doc__)
     parser.add_argument("--config", required=True, help="YAML or JSON job configuration")
@@ -61,16 +78,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="output folder for --job")
     parser.add_argument("--table", help="with --buckets: also register the result as this catalog table")
     parser.add_argument("--buckets", type=int, help="bucket the table on its key into this many buckets")
+    parser.add_argument("--stream", choices=sorted(stream_jobs.STARTERS), help="run a streaming query")
+    parser.add_argument("--work", help="checkpoint and output folder for --stream")
+    parser.add_argument("--interval", default="1 minute", help="micro-batch interval for --stream")
     args = parser.parse_args(argv)
 
     config = load_config(args.config)
     if args.job and not args.output:
         parser.error("--job needs --output")
+    if args.stream and not args.work:
+        parser.error("--stream needs --work")
     existing = SparkSession.getActiveSession()
     spark = existing or SparkSession.builder.appName("crashlens").getOrCreate()
     apply_scale_defaults(spark)
     try:
-        if args.job:
+        if args.stream:
+            _run_stream(spark, config, args.stream, args.work, args.interval)
+        elif args.job:
             _run_table_job(spark, config, args.job, args.output, args.table, args.buckets)
         else:
             reports.run_reports(spark, config)

@@ -1,16 +1,22 @@
-"""Streaming jobs: run a query over everything available, then read its published result.
-
-Each job takes the folder the table files arrive in and a work folder for its
-checkpoint and output.  Running a job again with the same work folder resumes
-from the checkpoint and processes only files that arrived since.  Micro-batches
-take at most ``max_files_per_trigger`` files (default 1000), so a large
-backlog is worked off in bounded batches instead of one giant first batch.
+"""Streaming jobs: start a query over arriving table files, or run it over what is there.
+
+Each job takes the folders the tables' files arrive in and a work folder for
+its checkpoint and output.  :func:`start_stream` starts a query that keeps
+running (one micro-batch per interval); the ``streaming_*`` functions process
+everything available, stop, and return the published result.  Either way a
+restart with the same work folder resumes from the checkpoint and processes
+only files that arrived since.  Micro-batches take at most
+``max_files_per_trigger`` files (default 1000), so a large backlog is worked
+off in bounded batches instead of one giant first batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators.relational import count_rows
 from crashlens.sources.tables import schema_of
@@ -19,12 +25,101 @@ from crashlens.streaming import queries as Q
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
-def _glob(globs: dict[str, str] | None, table: str) -> str | None:
-    return (globs or {}).get(table)
+def _sources(spark, folders, globs, max_files, *tables: str) -> list[DataFrame]:
+    return [
+        Q.stream_table(spark, folders[table], table, (globs or {}).get(table), max_files)
+        for table in tables
+    ]
+
+
+def _start_motor_vehicle_units(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
+    (units,) = _sources(spark, folders, globs, max_files, "units")
+    return Q.run_complete_to_table(
+        Q.motor_vehicle_count(units), f"{work}/result", f"{work}/checkpoint", interval=interval
+    )
+
+
+def _start_top_vehicle_colors(spark, folders, work, globs, max_files, interval, k=10) -> StreamingQuery:
+    (units,) = _sources(spark, folders, globs, max_files, "units")
+    return Q.run_complete_to_table(
+        Q.color_counts(units),
+        f"{work}/result",
+        f"{work}/checkpoint",
+        finish=lambda counts: Q.top_colors(counts, k),
+        interval=interval,
+    )
+
+
+def _start_units_dedup_ingest(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
+    (units,) = _sources(spark, folders, globs, max_files, "units")
+    return Q.run_append_to_files(
+        Q.distinct_units(units), f"{work}/table", f"{work}/checkpoint", interval=interval
+    )
+
+
+def _start_high_fatality_crashes(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
+    units, persons = _sources(spark, folders, globs, max_files, "units", "primary_person")
+    return Q.run_append_to_files(
+        Q.high_fatality_crash_ids(units, persons), f"{work}/crashes", f"{work}/checkpoint", interval=interval
+    )
+
+
+def _start_insured_severe_damage_crashes(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
+    units, damages = _sources(spark, folders, globs, max_files, "units", "damages")
+    return Q.run_append_to_files(
+        Q.insured_severe_damage_crash_ids(units, damages),
+        f"{work}/crashes",
+        f"{work}/checkpoint",
+        interval=interval,
+    )
+
+
+STARTERS: dict[str, Callable[..., StreamingQuery]] = {
+    "motor_vehicle_units": _start_motor_vehicle_units,
+    "top_vehicle_colors": _start_top_vehicle_colors,
+    "units_dedup_ingest": _start_units_dedup_ingest,
+    "high_fatality_crashes": _start_high_fatality_crashes,
+    "insured_severe_damage_crashes": _start_insured_severe_damage_crashes,
+}
+
+
+def start_stream(
+    spark: SparkSession,
+    name: str,
+    folders: dict[str, str],
+    work: str,
+    interval: str | None = "1 minute",
+    globs: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+) -> StreamingQuery:
+    """Start streaming query ``name`` (a key of :data:`STARTERS`) and return its handle.
+
+    With ``interval`` the query keeps running until stopped; ``None`` makes it
+    process what is available and stop.  The published result is read with
+    :func:`read_result`.
+    """
+    Q.use_rocksdb_state(spark)
+    return STARTERS[name](spark, folders, work, globs, max_files_per_trigger, interval)
+
 
+def read_result(spark: SparkSession, name: str, work: str) -> DataFrame:
+    """The result streaming query ``name`` has published so far in ``work``."""
+    if name == "motor_vehicle_units":
+        result = Q.read_or_empty(spark, f"{work}/result", "unit_count bigint")
+        # Before any file arrives the running count is 0.
+        return result.agg(F.coalesce(F.max("unit_count"), F.lit(0)).cast("bigint").alias("unit_count"))
+    if name == "top_vehicle_colors":
+        return Q.read_or_empty(spark, f"{work}/result", "rank bigint, color string, unit_count bigint")
+    if name == "units_dedup_ingest":
+        return Q.read_or_empty(spark, f"{work}/table", schema_of("units"))
+    crashes = Q.read_or_empty(spark, f"{work}/crashes", "CRASH_ID bigint")
+    return count_rows(crashes, "crash_count")
 
-def _source(spark, folders: dict[str, str], table: str, globs, max_files) -> DataFrame:
-    return Q.stream_table(spark, folders[table], table, _glob(globs, table), max_files)
+
+def _run_available(spark, name, folders, work, globs, max_files) -> DataFrame:
+    query = start_stream(spark, name, folders, work, None, globs, max_files)
+    query.awaitTermination()
+    return read_result(spark, name, work)
 
 
 def streaming_motor_vehicle_units(
@@ -35,15 +130,7 @@ def streaming_motor_vehicle_units(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running count of motor-vehicle unit rows; returns the count after all available files."""
-    Q.use_rocksdb_state(spark)
-    units = _source(spark, folders, "units", globs, max_files_per_trigger)
-    query = Q.run_complete_to_table(
-        Q.motor_vehicle_count(units), f"{work}/result", f"{work}/checkpoint"
-    )
-    query.awaitTermination()
-    result = Q.read_or_empty(spark, f"{work}/result", "unit_count bigint")
-    # Before any file arrives the running count is 0.
-    return result.agg(F.coalesce(F.max("unit_count"), F.lit(0)).cast("bigint").alias("unit_count"))
+    return _run_available(spark, "motor_vehicle_units", folders, work, globs, max_files_per_trigger)
 
 
 def streaming_top_vehicle_colors(
@@ -52,19 +139,9 @@ def streaming_top_vehicle_colors(
     work: str,
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-    k: int = 10,
 ) -> DataFrame:
-    """Per-colour running counts; publishes and returns the top ``k`` after all available files."""
-    Q.use_rocksdb_state(spark)
-    units = _source(spark, folders, "units", globs, max_files_per_trigger)
-    query = Q.run_complete_to_table(
-        Q.color_counts(units),
-        f"{work}/result",
-        f"{work}/checkpoint",
-        finish=lambda counts: Q.top_colors(counts, k),
-    )
-    query.awaitTermination()
-    return Q.read_or_empty(spark, f"{work}/result", "rank bigint, color string, unit_count bigint")
+    """Per-colour running counts; publishes and returns the top ten after all available files."""
+    return _run_available(spark, "top_vehicle_colors", folders, work, globs, max_files_per_trigger)
 
 
 def streaming_units_dedup_ingest(
@@ -75,17 +152,7 @@ def streaming_units_dedup_ingest(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append each distinct unit once to a clean table; returns that table."""
-    Q.use_rocksdb_state(spark)
-    units = _source(spark, folders, "units", globs, max_files_per_trigger)
-    query = Q.run_append_to_files(Q.distinct_units(units), f"{work}/table", f"{work}/checkpoint")
-    query.awaitTermination()
-    return Q.read_or_empty(spark, f"{work}/table", schema_of("units"))
-
-
-def _crash_count(spark: SparkSession, ids: DataFrame, work: str) -> DataFrame:
-    query = Q.run_append_to_files(ids, f"{work}/crashes", f"{work}/checkpoint")
-    query.awaitTermination()
-    return count_rows(Q.read_or_empty(spark, f"{work}/crashes", "CRASH_ID bigint"), "crash_count")
+    return _run_available(spark, "units_dedup_ingest", folders, work, globs, max_files_per_trigger)
 
 
 def streaming_high_fatality_crashes(
@@ -96,10 +163,7 @@ def streaming_high_fatality_crashes(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Crashes with a male person and a unit with more than two deaths, over two streams."""
-    Q.use_rocksdb_state(spark)
-    units = _source(spark, folders, "units", globs, max_files_per_trigger)
-    persons = _source(spark, folders, "primary_person", globs, max_files_per_trigger)
-    return _crash_count(spark, Q.high_fatality_crash_ids(units, persons), work)
+    return _run_available(spark, "high_fatality_crashes", folders, work, globs, max_files_per_trigger)
 
 
 def streaming_insured_severe_damage_crashes(
@@ -110,7 +174,6 @@ def streaming_insured_severe_damage_crashes(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Crashes with a no-property record and an insured, severely damaged unit, over two streams."""
-    Q.use_rocksdb_state(spark)
-    units = _source(spark, folders, "units", globs, max_files_per_trigger)
-    damages = _source(spark, folders, "damages", globs, max_files_per_trigger)
-    return _crash_count(spark, Q.insured_severe_damage_crash_ids(units, damages), work)
+    return _run_available(
+        spark, "insured_severe_damage_crashes", folders, work, globs, max_files_per_trigger
+    )

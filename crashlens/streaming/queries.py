@@ -163,14 +163,16 @@ def run_complete_to_table(
     table_path: str,
     checkpoint: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
-    available_now: bool = True,
+    interval: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``aggregate`` in the state store and overwrite ``table_path`` every batch.
 
     ``finish`` turns the complete aggregate into the published table (for
     example a top-k).  Overwriting with the complete result is idempotent, so
-    a replayed batch leaves the same table.
+    a replayed batch leaves the same table.  Without ``interval`` the query
+    processes what is available and stops; with it (e.g. ``"1 minute"``) it
+    keeps running, one micro-batch per interval.
     """
     def publish(batch: DataFrame, _batch_id: int) -> None:
         out = finish(batch) if finish else batch
@@ -183,18 +185,24 @@ def run_complete_to_table(
     )
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _with_trigger(writer, interval).start()
+
+
+def _with_trigger(writer, interval: str | None):
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
 def run_append_to_files(
     rows: DataFrame,
     path: str,
     checkpoint: str,
-    available_now: bool = True,
+    interval: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Append ``rows`` to Parquet files at ``path`` through the exactly-once file sink."""
+    """Append ``rows`` to Parquet files at ``path`` through the exactly-once file sink.
+
+    ``interval`` as for :func:`run_complete_to_table`.
+    """
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
@@ -203,8 +211,7 @@ def run_append_to_files(
     )
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _with_trigger(writer, interval).start()
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -108,3 +108,21 @@ def test_hot_group_of_copies_is_spread_then_deduplicated(spark, odd, scratch_dir
     stream = Q.stream_table(spark, folders["units"], "units")
     plan = Q.distinct_units(stream)._jdf.queryExecution().analyzed().toString()
     assert plan.count("Deduplicate") == 2
+
+
+def test_continuous_query_picks_up_new_files(spark, odd, scratch_dir):
+    folders = _folders(scratch_dir, ("units",))
+    work = os.path.join(scratch_dir, "work")
+    _deliver(spark, odd, "units", folders["units"], 0)
+    query = jobs.start_stream(spark, "motor_vehicle_units", folders, work, interval="1 second")
+    try:
+        query.processAllAvailable()
+        first = jobs.read_result(spark, "motor_vehicle_units", work).collect()[0][0]
+        _deliver(spark, odd, "units", folders["units"], 1)
+        query.processAllAvailable()
+        final = jobs.read_result(spark, "motor_vehicle_units", work)
+    finally:
+        query.stop()
+    expected = crash.motor_vehicle_units(spark.read.parquet(f"{odd}/units.parquet"))
+    assert 0 < first < final.collect()[0][0]
+    assert _rows(final) == _rows(expected)
