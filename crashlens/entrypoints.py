@@ -227,33 +227,48 @@ def _stream_args(spark: SparkSession, data_dir: str, name: str, tables: tuple[st
     return folders, _output(spark, f"streaming/{name}/{digest}"), globs
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state partition per core the application has."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def streaming_motor_vehicle_units(spark: SparkSession, data_dir: str) -> DataFrame:
     folders, work, globs = _stream_args(spark, data_dir, "motor_vehicle_units", ("units",))
-    return stream_jobs.streaming_motor_vehicle_units(spark, folders, work, globs)
+    return stream_jobs.streaming_motor_vehicle_units(
+        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+    )
 
 
 def streaming_top_vehicle_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     folders, work, globs = _stream_args(spark, data_dir, "top_vehicle_colors", ("units",))
-    return stream_jobs.streaming_top_vehicle_colors(spark, folders, work, globs)
+    return stream_jobs.streaming_top_vehicle_colors(
+        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+    )
 
 
 def streaming_units_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folders, work, globs = _stream_args(spark, data_dir, "units_dedup_ingest", ("units",))
-    return stream_jobs.streaming_units_dedup_ingest(spark, folders, work, globs)
+    return stream_jobs.streaming_units_dedup_ingest(
+        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+    )
 
 
 def streaming_high_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     folders, work, globs = _stream_args(
         spark, data_dir, "high_fatality_crashes", ("units", "primary_person")
     )
-    return stream_jobs.streaming_high_fatality_crashes(spark, folders, work, globs)
+    return stream_jobs.streaming_high_fatality_crashes(
+        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+    )
 
 
 def streaming_insured_severe_damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     folders, work, globs = _stream_args(
         spark, data_dir, "insured_severe_damage_crashes", ("units", "damages")
     )
-    return stream_jobs.streaming_insured_severe_damage_crashes(spark, folders, work, globs)
+    return stream_jobs.streaming_insured_severe_damage_crashes(
+        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+    )
 
 
 def unit_fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,15 +91,27 @@ def start_stream(
     interval: str | None = "1 minute",
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start streaming query ``name`` (a key of :data:`STARTERS`) and return its handle.
 
     With ``interval`` the query keeps running until stopped; ``None`` makes it
     process what is available and stop.  The published result is read with
-    :func:`read_result`.
+    :func:`read_result`.  ``state_partitions`` sets how many partitions the
+    query's state is split into when it first starts (Spark keeps that number
+    in the checkpoint); by default the session's shuffle partition count.  It
+    applies to this query only: the query captures the session's settings
+    when it starts, and the session's own value is restored right after.
     """
     Q.use_rocksdb_state(spark)
-    return STARTERS[name](spark, folders, work, globs, max_files_per_trigger, interval)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return STARTERS[name](spark, folders, work, globs, max_files_per_trigger, interval)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_result(spark: SparkSession, name: str, work: str) -> DataFrame:
@@ -116,8 +128,8 @@ def read_result(spark: SparkSession, name: str, work: str) -> DataFrame:
     return count_rows(crashes, "crash_count")
 
 
-def _run_available(spark, name, folders, work, globs, max_files) -> DataFrame:
-    query = start_stream(spark, name, folders, work, None, globs, max_files)
+def _run_available(spark, name, folders, work, globs, max_files, state_partitions) -> DataFrame:
+    query = start_stream(spark, name, folders, work, None, globs, max_files, state_partitions)
     query.awaitTermination()
     return read_result(spark, name, work)
 
@@ -128,9 +140,12 @@ def streaming_motor_vehicle_units(
     work: str,
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running count of motor-vehicle unit rows; returns the count after all available files."""
-    return _run_available(spark, "motor_vehicle_units", folders, work, globs, max_files_per_trigger)
+    return _run_available(
+        spark, "motor_vehicle_units", folders, work, globs, max_files_per_trigger, state_partitions
+    )
 
 
 def streaming_top_vehicle_colors(
@@ -139,9 +154,12 @@ def streaming_top_vehicle_colors(
     work: str,
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per-colour running counts; publishes and returns the top ten after all available files."""
-    return _run_available(spark, "top_vehicle_colors", folders, work, globs, max_files_per_trigger)
+    return _run_available(
+        spark, "top_vehicle_colors", folders, work, globs, max_files_per_trigger, state_partitions
+    )
 
 
 def streaming_units_dedup_ingest(
@@ -150,9 +168,12 @@ def streaming_units_dedup_ingest(
     work: str,
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each distinct unit once to a clean table; returns that table."""
-    return _run_available(spark, "units_dedup_ingest", folders, work, globs, max_files_per_trigger)
+    return _run_available(
+        spark, "units_dedup_ingest", folders, work, globs, max_files_per_trigger, state_partitions
+    )
 
 
 def streaming_high_fatality_crashes(
@@ -161,9 +182,12 @@ def streaming_high_fatality_crashes(
     work: str,
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Crashes with a male person and a unit with more than two deaths, over two streams."""
-    return _run_available(spark, "high_fatality_crashes", folders, work, globs, max_files_per_trigger)
+    return _run_available(
+        spark, "high_fatality_crashes", folders, work, globs, max_files_per_trigger, state_partitions
+    )
 
 
 def streaming_insured_severe_damage_crashes(
@@ -172,8 +196,10 @@ def streaming_insured_severe_damage_crashes(
     work: str,
     globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Crashes with a no-property record and an insured, severely damaged unit, over two streams."""
     return _run_available(
-        spark, "insured_severe_damage_crashes", folders, work, globs, max_files_per_trigger
+        spark, "insured_severe_damage_crashes", folders, work, globs, max_files_per_trigger,
+        state_partitions,
     )
