@@ -126,3 +126,15 @@ def test_continuous_query_picks_up_new_files(spark, odd, scratch_dir):
     expected = crash.motor_vehicle_units(spark.read.parquet(f"{odd}/units.parquet"))
     assert 0 < first < final.collect()[0][0]
     assert _rows(final) == _rows(expected)
+
+
+def test_state_partitions_apply_to_the_query_only(spark, odd, scratch_dir):
+    folders = _folders(scratch_dir, ("units",))
+    _deliver(spark, odd, "units", folders["units"], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = jobs.start_stream(
+        spark, "top_vehicle_colors", folders, os.path.join(scratch_dir, "work"), interval=None, state_partitions=3
+    )
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
