@@ -11,6 +11,8 @@ partitioning would add a sampling job that recomputes the whole plan.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,11 +68,17 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir``; jobs that cut lineage or keep
-    streaming progress write below it, never to a machine-local folder.
+    streaming progress write below it, never to a machine-local folder.  Only
+    when the application runs on one machine (a ``local`` master) and the
+    setting is unset does it fall back to a new temporary folder, which that
+    one machine shares with itself, and records it in the session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="crashlens-work-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     return configured.rstrip("/")

@@ -22,3 +22,44 @@ def test_defaults_fill_only_unset_settings(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class _Conf:
+    def __init__(self):
+        self.values = {}
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+
+    def getConf(self):
+        return _Conf()
+
+
+class _Session:
+    """A stand-in session, made up for the test, with no checkpoint folder set."""
+
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_work_folder_falls_back_only_on_one_machine():
+    import os
+
+    import pytest
+
+    from crashlens.sources.sinks import shared_work_dir
+
+    local = _Session("local[4]")
+    folder = shared_work_dir(local)
+    assert os.path.isdir(folder) and local.conf.get("spark.checkpoint.dir") == folder
+    with pytest.raises(RuntimeError):
+        shared_work_dir(_Session("yarn"))
