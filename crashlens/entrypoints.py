@@ -138,15 +138,24 @@ def top_makes_speeding_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit.top_makes_speeding_by_unit(t["charges"], t["primary_person"], t["units"])
 
 
-def _output(spark: SparkSession, name: str) -> str:
-    """Folder for a derived table of ``name`` in this application's part of the shared work folder."""
-    return f"{shared_work_dir(spark)}/crashlens/{spark.sparkContext.applicationId}/{name}"
+def _digest(data_dir: str) -> str:
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
+def _output(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
+    """Folder for output ``name`` in this application's part of the shared work folder.
+
+    With ``data_dir`` the folder is specific to that input, so outputs built
+    from different inputs in one application never replace each other.
+    """
+    folder = f"{shared_work_dir(spark)}/crashlens/{spark.sparkContext.applicationId}/{name}"
+    return f"{folder}/{_digest(data_dir)}" if data_dir else folder
 
 
 def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the crash summary table, write it keyed by crash, and return the written table."""
     t = _tables(spark, data_dir)
-    path = _output(spark, "crash_summary")
+    path = _output(spark, "crash_summary", data_dir)
     write_table(
         quality.crash_summary(
             t["units"], t["primary_person"], t["charges"], t["damages"],
@@ -160,7 +169,7 @@ def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write units without exact repeats, keyed by unit, and return the written table."""
-    path = _output(spark, "units_deduplicated")
+    path = _output(spark, "units_deduplicated", data_dir)
     write_table(quality.deduplicate_units(_tables(spark, data_dir)["units"]), path, key=["CRASH_ID", "UNIT_NBR"])
     return spark.read.parquet(path)
 
@@ -173,7 +182,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orphan rows per table and unit, and write the orphan rows to a quarantine folder."""
     t = _tables(spark, data_dir)
     children = {name: t[name] for name in ("primary_person", "charges", "restrictions", "endorsements")}
-    quality.write_orphan_quarantine(t["units"], children, _output(spark, "quarantine"))
+    quality.write_orphan_quarantine(t["units"], children, _output(spark, "quarantine", data_dir))
     return quality.orphan_rows(t["units"], children)
 
 
@@ -193,7 +202,7 @@ def approx_distinct_crashes_by_make(spark: SparkSession, data_dir: str) -> DataF
 def unit_person_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unit-level detail table keyed by unit and return the written table."""
     t = _tables(spark, data_dir)
-    path = _output(spark, "unit_person_detail")
+    path = _output(spark, "unit_person_detail", data_dir)
     write_table(
         quality.unit_person_detail(t["units"], t["primary_person"]),
         path,
@@ -211,8 +220,8 @@ def load_configured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job over ``data_dir``, writing reports to the shared work folder."""
-    config = parquet_folder_config(data_dir, _output(spark, "reports"))
-    return reports.run_reports(spark, config, work_dir=_output(spark, "report_work"))
+    config = parquet_folder_config(data_dir, _output(spark, "reports", data_dir))
+    return reports.run_reports(spark, config, work_dir=_output(spark, "report_work", data_dir))
 
 
 def _stream_args(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]):
@@ -221,10 +230,9 @@ def _stream_args(spark: SparkSession, data_dir: str, name: str, tables: tuple[st
     The work folder depends on the data folder, so progress saved for one
     input is never resumed against another.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     folders = {table: data_dir for table in tables}
     globs = {table: f"{table}.parquet" for table in tables}
-    return folders, _output(spark, f"streaming/{name}/{digest}"), globs
+    return folders, _output(spark, f"streaming/{name}", data_dir), globs
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -275,7 +283,7 @@ def unit_fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the unit fatality model on the tables in ``data_dir`` and return every unit scored."""
     t = _tables(spark, data_dir)
     scored, _auc = fatality.unit_fatality_scores(
-        t["units"], t["primary_person"], work_dir=_output(spark, "fatality_model")
+        t["units"], t["primary_person"], work_dir=_output(spark, "fatality_model", data_dir)
     )
     return scored
 
@@ -413,9 +421,9 @@ def format_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ten text reports and read them back as numbered lines."""
-    out = _output(spark, "report_files")
+    out = _output(spark, "report_files", data_dir)
     config = parquet_folder_config(data_dir, out)
-    reports.run_reports(spark, config, work_dir=_output(spark, "report_sink_work"))
+    reports.run_reports(spark, config, work_dir=_output(spark, "report_sink_work", data_dir))
     return reports.read_text_reports(spark, out)
 
 
