@@ -11,6 +11,7 @@ partitioning would add a sampling job that recomputes the whole plan.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,12 @@ def write_bucketed_table(
     )
 
 
+@functools.cache
+def _one_machine_work_dir() -> str:
+    """A new temporary folder, the same one for every job of this process."""
+    return tempfile.mkdtemp(prefix="crashlens-work-")
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
@@ -71,14 +78,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     streaming progress write below it, never to a machine-local folder.  Only
     when the application runs on one machine (a ``local`` master) and the
     setting is unset does it fall back to a new temporary folder, which that
-    one machine shares with itself, and records it in the session.
+    one machine shares with itself.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="crashlens-work-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = _one_machine_work_dir()
     return configured.rstrip("/")

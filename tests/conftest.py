@@ -32,10 +32,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        checkpoints = os.path.join(scratch, "checkpoints")
-        session.conf.set("spark.checkpoint.dir", checkpoints)
-        session.sparkContext.setCheckpointDir(checkpoints)
     yield session
     session.stop()
 

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from types import SimpleNamespace
+
+import pytest
+
+from crashlens import entrypoints
 from crashlens.sources import settings
+from crashlens.sources.sinks import shared_work_dir
 
 
 def test_defaults_fill_only_unset_settings(spark):
@@ -24,42 +31,20 @@ def test_defaults_fill_only_unset_settings(spark):
                 spark.conf.set(key, value)
 
 
-class _Conf:
-    def __init__(self):
-        self.values = {}
-
-    def get(self, key, default=None):
-        return self.values.get(key, default)
-
-    def set(self, key, value):
-        self.values[key] = value
-
-
-class _Context:
-    def __init__(self, master):
-        self.master = master
-
-    def getConf(self):
-        return _Conf()
-
-
-class _Session:
-    """A stand-in session, made up for the test, with no checkpoint folder set."""
-
-    def __init__(self, master):
-        self.conf = _Conf()
-        self.sparkContext = _Context(master)
-
+def test_work_folder_falls_back_to_one_temporary_folder(spark, sf001):
+    """With the setting unset on a local session, a job that writes still runs."""
+    assert not spark.conf.get("spark.checkpoint.dir", None)
+    folder = shared_work_dir(spark)
+    assert os.path.isdir(folder) and shared_work_dir(spark) == folder
+    assert entrypoints.crash_summary(spark, sf001).limit(1).count() == 1
 
-def test_work_folder_falls_back_only_on_one_machine():
-    import os
 
-    import pytest
+def test_work_folder_must_be_set_on_a_cluster():
+    class Session:
+        """A stand-in for a session on a cluster, made up for the test."""
 
-    from crashlens.sources.sinks import shared_work_dir
+        conf = {}
+        sparkContext = SimpleNamespace(master="yarn")
 
-    local = _Session("local[4]")
-    folder = shared_work_dir(local)
-    assert os.path.isdir(folder) and local.conf.get("spark.checkpoint.dir") == folder
     with pytest.raises(RuntimeError):
-        shared_work_dir(_Session("yarn"))
+        shared_work_dir(Session())
