@@ -8,9 +8,11 @@ compact result (digests, counts, verdicts) from the operator's output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.host_rules import judge_documents
+from crashlens.llm.language import LanguageModel, fit_languages, predict_languages
 from crashlens.llm.merge_automaton import encode_documents
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.token_records import write_token_records
@@ -24,6 +26,28 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def is_held_out() -> Column:
+    """A third of all documents, chosen by their id, never serves to fit a language model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """Piece models of the languages that ``docs`` are labelled with, the held-out ones left aside."""
+    return fit_languages(docs.where(~is_held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether it was held out of the fit."""
+    docs = documents(spark, data_dir)
+    predicted = predict_languages(docs, language_model(docs))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def host_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it and its host pass."""
+    return judge_documents(documents(spark, data_dir))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = count_tokens(documents(spark, data_dir))
