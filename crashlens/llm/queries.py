@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from crashlens.llm.host_rules import judge_documents
 from crashlens.llm.language import LanguageModel, fit_languages, predict_languages
 from crashlens.llm.merge_automaton import encode_documents
+from crashlens.llm.repeated_passages import remove_repeats
+from crashlens.llm.simhash import near_duplicates
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.token_records import write_token_records
 
@@ -43,6 +45,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
+    groups = near_duplicates(documents(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of the words that stay."""
+    kept = remove_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def host_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it and its host pass."""
     return judge_documents(documents(spark, data_dir))
