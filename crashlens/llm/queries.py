@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.decontamination import find_benchmark_passages
 from crashlens.llm.host_rules import judge_documents
 from crashlens.llm.language import LanguageModel, fit_languages, predict_languages
+from crashlens.llm.licenses import find_licenses
 from crashlens.llm.merge_automaton import encode_documents
 from crashlens.llm.repeated_passages import remove_repeats
 from crashlens.llm.simhash import near_duplicates
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.token_records import write_token_records
+from crashlens.llm.web_archive import read_archives, write_archives
 
 #: Texts with more tokens than this don't fit one training sequence.
 SEQUENCE_TOKENS = 2048
@@ -28,6 +31,23 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark passage, with the passage and how closely they match."""
+    return find_benchmark_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that state a license, and which."""
+    return find_licenses(documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page written to WARC archives and read back, equal payloads stored once."""
+    archives = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    records = read_archives(archives, payloads=False)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def is_held_out() -> Column:
     """A third of all documents, chosen by their id, never serves to fit a language model."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
