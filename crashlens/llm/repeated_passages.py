@@ -85,17 +85,15 @@ def _ranges(keys: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> pa.Recor
 
 def _stream(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _packed(keys: np.ndarray, places: np.ndarray, counts: np.ndarray, codes: np.ndarray, words: pa.Array) -> bytes:
-    """Runs of words with their places, as one compressed string."""
-    coded = pc.dictionary_encode(pa.array(codes))
-    named = pa.DictionaryArray.from_arrays(coded.indices, words.take(coded.dictionary))
-    lists = pa.ListArray.from_arrays(pa.array(offsets_of(counts).astype(np.int32)), named)
-    return _stream(pa.RecordBatch.from_arrays([pa.array(keys), pa.array(places), lists], ["key", "place", "words"]))
+def _packed(keys: np.ndarray, places: np.ndarray, counts: np.ndarray, words: pa.Array) -> bytes:
+    """Runs of words with their places, each run as one text."""
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets_of(counts).astype(np.int32)), words), " ")
+    return _stream(pa.RecordBatch.from_arrays([pa.array(keys), pa.array(places), texts], ["key", "place", "words"]))
 
 
 def _window_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -132,7 +130,8 @@ def _window_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch
             frames.append(_stream(_ranges(keys[of], places[of], places[of] + sizes[of])))
         else:
             names.append(int(bucket[of[0]]))
-            frames.append(_packed(keys[of], places[of], sizes[of], codes[runs(starts[of], sizes[of])], distinct))
+            own = words.take(pa.array(runs(starts[of], sizes[of])))
+            frames.append(_packed(keys[of], places[of], sizes[of], own))
     yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(frames, pa.binary())], ["bucket", "frame"])
 
 
@@ -143,13 +142,8 @@ def _bucket_repeats(frames: list[bytes]) -> Iterator[pa.RecordBatch]:
     batches = [b for b in batches if "words" in b.schema.names]
     if not batches:
         return
-    lists = [b.column("words") for b in batches]
-    named = [x.flatten() for x in lists]
-    # Each frame has its own numbers for words; bring them to common ones.
-    common = pc.dictionary_encode(pa.concat_arrays([n.dictionary for n in named])).indices.to_numpy()
-    before = offsets_of(np.array([len(n.dictionary) for n in named]))
-    codes = np.concatenate([common[n.indices.to_numpy() + at] for n, at in zip(named, before)])
-    sizes = np.concatenate([x.value_lengths().to_numpy() for x in lists]).astype(np.int64)
+    words, sizes = split_words(pa.concat_arrays([b.column("words") for b in batches]))
+    _, codes = word_codes(words)
     keys, places = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("key", "place"))
     starts = offsets_of(sizes)[:-1]
     order = np.lexsort((places, keys))
