@@ -27,12 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, runs, sliced, split_words, sums_by_run, written
+from crashlens.llm.batches import offsets_of, runs, sliced, split_words, written
 from crashlens.llm.vocabulary import word_codes
 
 BLOCK_PASSAGES, RANK, EXTRA_DIMENSIONS, POWER_STEPS = 10_000, 128, 10, 2
 #: A window's least share of weight from benchmark words, and its least cosine with a passage.
-LEAST_KNOWN, LEAST_COSINE = 0.3, 0.5
+LEAST_KNOWN, LEAST_COSINE = 0.4, 0.5
 #: The least share of a passage's words in common order, and of its answer's words.
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.5
 #: Without a given answer, a passage's rarest words stand for it.
@@ -187,6 +187,8 @@ def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
     every = np.where(places >= 0, known, index.unknown_weight)
     known_sum, every_sum = (np.concatenate(([0.0], np.cumsum(w))) for w in (known, every))
     starts = offsets_of(counts)
+    # Index -1, an unknown word, adds nothing.
+    weighted = np.vstack([index.basis * index.weights[:, None], np.zeros(index.basis.shape[1])]).astype(np.float32)
     for size, of in index.spans().items():
         step = size // 4
         # The last window of a text may run short.
@@ -198,9 +200,9 @@ def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
         text, begin, end = text[likely], begin[likely], end[likely]
         for part in range(0, len(text), 2048):
             a, b = begin[part : part + 2048], end[part : part + 2048]
-            inside = places[runs(a, b - a)]
-            rows = index.basis[inside] * (np.where(inside >= 0, index.weights[inside], 0)[:, None]).astype(np.float32)
-            folded = sums_by_run(rows.astype(np.float64), b - a).astype(np.float32)
+            folded = np.zeros((len(a), weighted.shape[1]), np.float32)
+            for place in range(size):
+                folded += weighted[np.where(a + place < b, places[np.minimum(a + place, len(places) - 1)], -1)]
             folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
             cosine = folded @ index.vectors[of].T
             for row, column in zip(*np.nonzero(cosine >= LEAST_COSINE)):
