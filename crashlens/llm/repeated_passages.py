@@ -167,7 +167,8 @@ def repeated_ranges(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        # Larger batches pack more windows together and settle more repeats here.
+        for batch in sliced(batches, "text", 16 << 20):
             yield from _window_runs(batch, buckets)
 
     def find(group: pa.Table) -> pa.Table:
