@@ -25,22 +25,22 @@ from crashlens.streaming import queries as Q
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
-def _sources(spark, folders, globs, max_files, *tables: str) -> list[DataFrame]:
+def _sources(spark, folders, max_files, *tables: str) -> list[DataFrame]:
     return [
-        Q.stream_table(spark, folders[table], table, (globs or {}).get(table), max_files)
+        Q.stream_table(spark, folders[table], table, max_files)
         for table in tables
     ]
 
 
-def _start_motor_vehicle_units(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
-    (units,) = _sources(spark, folders, globs, max_files, "units")
+def _start_motor_vehicle_units(spark, folders, work, max_files, interval) -> StreamingQuery:
+    (units,) = _sources(spark, folders, max_files, "units")
     return Q.run_complete_to_table(
         Q.motor_vehicle_count(units), f"{work}/result", f"{work}/checkpoint", interval=interval
     )
 
 
-def _start_top_vehicle_colors(spark, folders, work, globs, max_files, interval, k=10) -> StreamingQuery:
-    (units,) = _sources(spark, folders, globs, max_files, "units")
+def _start_top_vehicle_colors(spark, folders, work, max_files, interval, k=10) -> StreamingQuery:
+    (units,) = _sources(spark, folders, max_files, "units")
     return Q.run_complete_to_table(
         Q.color_counts(units),
         f"{work}/result",
@@ -50,22 +50,22 @@ def _start_top_vehicle_colors(spark, folders, work, globs, max_files, interval,
     )
 
 
-def _start_units_dedup_ingest(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
-    (units,) = _sources(spark, folders, globs, max_files, "units")
+def _start_units_dedup_ingest(spark, folders, work, max_files, interval) -> StreamingQuery:
+    (units,) = _sources(spark, folders, max_files, "units")
     return Q.run_append_to_files(
         Q.distinct_units(units), f"{work}/table", f"{work}/checkpoint", interval=interval
     )
 
 
-def _start_high_fatality_crashes(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
-    units, persons = _sources(spark, folders, globs, max_files, "units", "primary_person")
+def _start_high_fatality_crashes(spark, folders, work, max_files, interval) -> StreamingQuery:
+    units, persons = _sources(spark, folders, max_files, "units", "primary_person")
     return Q.run_append_to_files(
         Q.high_fatality_crash_ids(units, persons), f"{work}/crashes", f"{work}/checkpoint", interval=interval
     )
 
 
-def _start_insured_severe_damage_crashes(spark, folders, work, globs, max_files, interval) -> StreamingQuery:
-    units, damages = _sources(spark, folders, globs, max_files, "units", "damages")
+def _start_insured_severe_damage_crashes(spark, folders, work, max_files, interval) -> StreamingQuery:
+    units, damages = _sources(spark, folders, max_files, "units", "damages")
     return Q.run_append_to_files(
         Q.insured_severe_damage_crash_ids(units, damages),
         f"{work}/crashes",
@@ -89,7 +89,6 @@ def start_stream(
     folders: dict[str, str],
     work: str,
     interval: str | None = "1 minute",
-    globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -109,7 +108,7 @@ def start_stream(
     if state_partitions:
         spark.conf.set(key, str(state_partitions))
     try:
-        return STARTERS[name](spark, folders, work, globs, max_files_per_trigger, interval)
+        return STARTERS[name](spark, folders, work, max_files_per_trigger, interval)
     finally:
         spark.conf.set(key, previous)
 
@@ -117,19 +116,19 @@ def start_stream(
 def read_result(spark: SparkSession, name: str, work: str) -> DataFrame:
     """The result streaming query ``name`` has published so far in ``work``."""
     if name == "motor_vehicle_units":
-        result = Q.read_or_empty(spark, f"{work}/result", "unit_count bigint")
+        result = Q.read_newest(spark, f"{work}/result", "unit_count bigint")
         # Before any file arrives the running count is 0.
         return result.agg(F.coalesce(F.max("unit_count"), F.lit(0)).cast("bigint").alias("unit_count"))
     if name == "top_vehicle_colors":
-        return Q.read_or_empty(spark, f"{work}/result", "rank bigint, color string, unit_count bigint")
+        return Q.read_newest(spark, f"{work}/result", "rank bigint, color string, unit_count bigint")
     if name == "units_dedup_ingest":
         return Q.read_or_empty(spark, f"{work}/table", schema_of("units"))
     crashes = Q.read_or_empty(spark, f"{work}/crashes", "CRASH_ID bigint")
     return count_rows(crashes, "crash_count")
 
 
-def _run_available(spark, name, folders, work, globs, max_files, state_partitions) -> DataFrame:
-    query = start_stream(spark, name, folders, work, None, globs, max_files, state_partitions)
+def _run_available(spark, name, folders, work, max_files, state_partitions) -> DataFrame:
+    query = start_stream(spark, name, folders, work, None, max_files, state_partitions)
     query.awaitTermination()
     return read_result(spark, name, work)
 
@@ -138,13 +137,12 @@ def streaming_motor_vehicle_units(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Running count of motor-vehicle unit rows; returns the count after all available files."""
     return _run_available(
-        spark, "motor_vehicle_units", folders, work, globs, max_files_per_trigger, state_partitions
+        spark, "motor_vehicle_units", folders, work, max_files_per_trigger, state_partitions
     )
 
 
@@ -152,13 +150,12 @@ def streaming_top_vehicle_colors(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Per-colour running counts; publishes and returns the top ten after all available files."""
     return _run_available(
-        spark, "top_vehicle_colors", folders, work, globs, max_files_per_trigger, state_partitions
+        spark, "top_vehicle_colors", folders, work, max_files_per_trigger, state_partitions
     )
 
 
@@ -166,13 +163,12 @@ def streaming_units_dedup_ingest(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each distinct unit once to a clean table; returns that table."""
     return _run_available(
-        spark, "units_dedup_ingest", folders, work, globs, max_files_per_trigger, state_partitions
+        spark, "units_dedup_ingest", folders, work, max_files_per_trigger, state_partitions
     )
 
 
@@ -180,13 +176,12 @@ def streaming_high_fatality_crashes(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Crashes with a male person and a unit with more than two deaths, over two streams."""
     return _run_available(
-        spark, "high_fatality_crashes", folders, work, globs, max_files_per_trigger, state_partitions
+        spark, "high_fatality_crashes", folders, work, max_files_per_trigger, state_partitions
     )
 
 
@@ -194,12 +189,11 @@ def streaming_insured_severe_damage_crashes(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    globs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Crashes with a no-property record and an insured, severely damaged unit, over two streams."""
     return _run_available(
-        spark, "insured_severe_damage_crashes", folders, work, globs, max_files_per_trigger,
+        spark, "insured_severe_damage_crashes", folders, work, max_files_per_trigger,
         state_partitions,
     )

@@ -6,8 +6,8 @@ so a stopped job restarts from its checkpoint without skipping or counting any
 row twice:
 
 - running counts keep their aggregate in the state store (complete output)
-  and overwrite a small result table from every micro-batch, which is
-  idempotent when a batch is replayed;
+  and publish the small result of every micro-batch as one new file, which a
+  replayed batch replaces; readers take the newest;
 - keyed outputs (distinct units, qualifying crash ids) are appended through
   the file sink, whose commit log makes each batch's files visible once.
 
@@ -35,24 +35,26 @@ from crashlens.sources.tables import schema_of
 
 UNIT = ["CRASH_ID", "UNIT_NBR"]
 
+#: Far beyond any delay of a delivery; Spark's default drops files a week older than the newest.
+MAX_FILE_AGE = "36500d"
+#: Published results kept at a time; each one replaces the oldest.
+KEPT_RESULTS = 100
 
 
 def stream_table(
     spark: SparkSession,
     folder: str,
     table: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over Parquet files of ``table`` appended to ``folder``.
 
+    ``folder`` may be a pattern, which also matches a table that is one file.
     The contract schema is declared up front (streaming sources do not infer).
-    ``file_glob`` selects the table's files when a folder holds several
-    tables; ``max_files_per_trigger`` bounds the size of each micro-batch.
+    A file counts however old its date is: deliveries may keep the dates of
+    their files.  ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
-    reader = spark.readStream.schema(schema_of(table))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -166,17 +168,18 @@ def run_complete_to_table(
     interval: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Maintain ``aggregate`` in the state store and overwrite ``table_path`` every batch.
+    """Maintain ``aggregate`` in the state store and publish it below ``table_path`` every batch.
 
     ``finish`` turns the complete aggregate into the published table (for
-    example a top-k).  Overwriting with the complete result is idempotent, so
-    a replayed batch leaves the same table.  Without ``interval`` the query
+    example a top-k).  Each batch writes one file of its own, so readers always
+    find a complete result (:func:`read_newest`), and a replayed batch leaves
+    the same one.  Without ``interval`` the query
     processes what is available and stops; with it (e.g. ``"1 minute"``) it
     keeps running, one micro-batch per interval.
     """
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(table_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        out = (finish(batch) if finish else batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        out.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/slot={batch_id % KEPT_RESULTS}")
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -222,6 +225,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
         return spark.createDataFrame([], schema)
 
 
+def read_newest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The result of the latest batch that :func:`run_complete_to_table` published below ``path``."""
+    reader = spark.read.schema(f"{schema}, _batch bigint").option("ignoreMissingFiles", "true")
+    try:
+        published = reader.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = published.agg(F.max("_batch")).first()[0]
+    return published.where(F.col("_batch") == newest).drop("_batch", "slot")
+
+
 def top_colors(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` colours with most rows from a complete per-colour count table."""
     return top_k(counts, "unit_count", "color", k)

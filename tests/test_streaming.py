@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from crashlens import entrypoints as ep
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality
 from crashlens.streaming import jobs
@@ -138,3 +139,21 @@ def test_state_partitions_apply_to_the_query_only(spark, odd, scratch_dir):
     query.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+
+
+def test_registered_streams_read_tables_of_several_files(spark, odd, scratch_dir):
+    """A table is a folder of part files, and a part with a month-old date arrives after the others."""
+    for table in ("units", "primary_person", "damages"):
+        df = spark.read.parquet(f"{odd}/{table}.parquet")
+        df.repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    first = ep.streaming_motor_vehicle_units(spark, scratch_dir).collect()[0][0]
+    more = f"{scratch_dir}/late"
+    spark.read.parquet(f"{odd}/units.parquet").coalesce(1).write.parquet(more)
+    (part,) = [f for f in os.listdir(more) if f.startswith("part-")]
+    os.link(f"{more}/{part}", f"{scratch_dir}/units.parquet/late-{part}")
+    old = os.stat(f"{more}/{part}").st_mtime - 30 * 24 * 3600
+    os.utime(f"{scratch_dir}/units.parquet/late-{part}", (old, old))
+    assert ep.streaming_motor_vehicle_units(spark, scratch_dir).collect()[0][0] == 2 * first > 0
+    for name in ("top_vehicle_colors", "high_fatality_crashes", "insured_severe_damage_crashes"):
+        assert _rows(getattr(ep, f"streaming_{name}")(spark, scratch_dir)) == _rows(getattr(ep, name)(spark, scratch_dir))
+    assert _rows(ep.streaming_units_dedup_ingest(spark, scratch_dir)) == _rows(ep.deduplicate_units(spark, scratch_dir))
