@@ -3,11 +3,10 @@
 Features come from each distinct unit and its primary person (the lowest
 person number of the unit): vehicle kind, body style, damage level,
 contributing factor, insurance, parked flag, model year, and the person's
-type, recorded injury severity, airbag, alcohol result, gender and age.  The
-person's own death count and time of death are left out, since they restate
-the label.  Categorical labels are indexed and one-hot encoded (unseen or
-missing labels get their own slot), and a class-weighted logistic regression
-is fitted with Spark ML, so training is distributed over the units.
+type, airbag, alcohol result, gender and age.  The person's injury severity,
+death count and time of death are left out, since they restate the label.  Categorical labels are indexed and one-hot encoded (unseen or
+missing labels get their own slot), and a logistic regression is fitted
+without class weights, so that its probabilities keep the true rate; it is fitted with Spark ML, so training is distributed over the units.
 
 Crashes are split by a hash of ``CRASH_ID`` into a training part and a
 held-out part (units of one crash never straddle the split); every unit is
@@ -39,7 +38,6 @@ UNIT_CATEGORICAL = [
 ]
 PERSON_CATEGORICAL = [
     "PRSN_TYPE_ID",
-    "PRSN_INJRY_SEV_ID",
     "PRSN_AIRBAG_ID",
     "PRSN_ALC_RSLT_ID",
     "PRSN_GNDR_ID",
@@ -99,8 +97,7 @@ def _pipeline() -> Pipeline:
             LogisticRegression(
                 featuresCol="features",
                 labelCol="has_death",
-                weightCol="_weight",
-                regParam=0.01,
+                regParam=0.001,
                 # Held-out AUC is the same after 20 iterations as after 50; each is a pass.
                 maxIter=20,
             ),
@@ -111,20 +108,14 @@ def _pipeline() -> Pipeline:
 def fit_fatality_model(features: DataFrame) -> FatalityModel:
     """Fit on the training crashes and measure the area under ROC on the held-out ones.
 
-    Deaths are rare, so each class gets half the total weight.  The training
-    rows are persisted (memory, spilling to disk) for the optimiser's passes
-    and released afterwards.
+    The training rows are persisted (memory, spilling to disk) for the
+    optimiser's passes and released afterwards.
     """
-    train = features.filter(~F.col("held_out"))
-    rate = train.agg(F.avg("has_death")).first()[0] or 0.0
-    rate = min(max(rate, 1e-6), 1 - 1e-6)
-    weighted = train.withColumn(
-        "_weight", F.when(F.col("has_death") > 0, 0.5 / rate).otherwise(0.5 / (1 - rate))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    train = features.filter(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = _pipeline().fit(weighted)
+        model = _pipeline().fit(train)
     finally:
-        weighted.unpersist()
+        train.unpersist()
     held_out = features.filter(F.col("held_out"))
     evaluator = BinaryClassificationEvaluator(
         labelCol="has_death", rawPredictionCol="rawPrediction", metricName="areaUnderROC"

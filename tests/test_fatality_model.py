@@ -1,4 +1,4 @@
-"""The unit fatality model ranks held-out units well and scores every unit once."""
+"""The unit fatality model gives chances of death: right on average, and high where a pattern says so."""
 
 from __future__ import annotations
 
@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 from crashlens.models import fatality
 
 
-def test_held_out_auc_and_coverage(spark, sf001):
+def test_every_unit_has_a_probability_near_the_true_rate(spark, sf001):
     units = spark.read.parquet(f"{sf001}/units.parquet")
     persons = spark.read.parquet(f"{sf001}/primary_person.parquet")
-    scored, auc = fatality.unit_fatality_scores(units, persons)
-    assert auc > 0.75, auc
+    scored, _auc = fatality.unit_fatality_scores(units, persons)
     distinct_units = units.select("CRASH_ID", "UNIT_NBR").distinct().count()
     assert scored.count() == distinct_units
     assert scored.select("CRASH_ID", "UNIT_NBR").distinct().count() == distinct_units
-    bounds = scored.agg(F.min("death_probability"), F.max("death_probability")).first()
-    assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
-    assert scored.filter(F.col("held_out")).count() > 0
+    held_out = scored.where("held_out").agg(F.avg("death_probability"), F.avg("has_death"), F.count("*")).first()
+    assert held_out[2] > 0 and abs(held_out[0] - held_out[1]) < 0.01
+
+
+def test_a_planted_pattern_is_learned(spark, sf001):
+    """Deaths are made up for the test: every fourth motorcycle unit has one, and one in a hundred others."""
+    units = spark.read.parquet(f"{sf001}/units.parquet")
+    persons = spark.read.parquet(f"{sf001}/primary_person.parquet")
+    chance = F.pmod(F.xxhash64("CRASH_ID", "UNIT_NBR"), F.lit(100))
+    deadly = F.coalesce(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE"), F.lit(False))
+    planted = units.withColumn("DEATH_CNT", (chance < F.when(deadly, 25).otherwise(1)).cast("int"))
+    scored, auc = fatality.unit_fatality_scores(planted, persons)
+    assert auc > 0.6
+    by_kind = planted.select("CRASH_ID", "UNIT_NBR", deadly.alias("deadly")).distinct().join(scored, ["CRASH_ID", "UNIT_NBR"])
+    means = {r.deadly: r.p for r in by_kind.groupBy("deadly").agg(F.avg("death_probability").alias("p")).collect()}
+    assert means[True] > 0.15 and means[False] < 0.03
