@@ -40,6 +40,22 @@ def drop_column(persons: DataFrame) -> DataFrame:
 DROP_COLUMN_SQL = "SELECT * EXCLUDE (DEATH_CNT) FROM primary_person"
 
 
+#: Unit numbers per slot when rows of a crash are spread over tasks.
+SLOT_UNITS = 1000
+
+
+def with_crash_rows(units: DataFrame, per_crash: DataFrame) -> DataFrame:
+    """Unit rows beside their crash's row in ``per_crash``, which has one row per crash.
+
+    Joined on the crash and a slot of unit numbers, for which the crash's row is
+    repeated: the many units of a mass incident spread over tasks, and an
+    ordinary crash has one slot.
+    """
+    slot = F.floor(F.col("UNIT_NBR") / SLOT_UNITS).alias("_slot")
+    spread = per_crash.join(units.select(CRASH, slot).distinct(), CRASH)
+    return units.select("*", slot).join(spread, [CRASH, "_slot"]).drop("_slot")
+
+
 def derived_column(units: DataFrame) -> DataFrame:
     """Each unit's casualties as a computed column (null when either count is null)."""
     return units.select(
@@ -56,14 +72,9 @@ def qualified_columns(units: DataFrame, persons: DataFrame) -> DataFrame:
     Both inputs carry ``CRASH_ID`` and ``DEATH_CNT``; the persons side is one
     row per crash, so each unit row meets one row.
     """
-    per_crash = persons.groupBy(CRASH).agg(F.sum("DEATH_CNT").alias("DEATH_CNT"))
-    joined = units.alias("u").join(per_crash.alias("p"), F.col("u.CRASH_ID") == F.col("p.CRASH_ID"))
-    return joined.select(
-        F.col("u.CRASH_ID").alias("CRASH_ID"),
-        F.col("u.UNIT_NBR").alias("UNIT_NBR"),
-        F.col("u.DEATH_CNT").alias("unit_deaths"),
-        F.col("p.DEATH_CNT").cast("bigint").alias("person_deaths"),
-    )
+    per_crash = persons.alias("p").groupBy(CRASH).agg(F.sum("p.DEATH_CNT").cast("bigint").alias("person_deaths"))
+    unit_deaths = units.alias("u").select(CRASH, "UNIT_NBR", F.col("u.DEATH_CNT").alias("unit_deaths"))
+    return with_crash_rows(unit_deaths, per_crash)
 
 
 QUALIFIED_COLUMNS_SQL = """
@@ -160,7 +171,7 @@ WHERE FIN_RESP_TYPE_ID IN ('PROOF OF LIABILITY INSURANCE', 'LIABILITY INSURANCE
 def join_using_key(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Unit rows of crashes with a no-property damages record, joined on ``CRASH_ID`` (one key column kept)."""
     crashes = damages.filter(P.is_no_property_record()).select(CRASH).distinct()
-    return units.join(crashes, on=CRASH, how="inner")
+    return with_crash_rows(units, crashes)
 
 
 JOIN_USING_KEY_SQL = """
@@ -173,17 +184,12 @@ JOIN (SELECT DISTINCT CRASH_ID FROM damages WHERE DAMAGED_PROPERTY IS NULL OR DA
 def join_on_expression(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Hit-and-run units beside their crash's count of licensed persons, joined by a condition (both keys kept)."""
     hit_and_run = units.filter(F.col("VEH_HNR_FL") == "Y")
-    licensed = persons.filter(P.is_licensed()).groupBy(CRASH).agg(
+    licensed = persons.filter(P.is_licensed()).groupBy(F.col(CRASH).alias("person_crash_id")).agg(
         F.count(F.lit(1)).alias("licensed_persons")
     )
-    joined = hit_and_run.join(licensed, hit_and_run[CRASH] == licensed[CRASH], "inner")
-    return joined.select(
-        hit_and_run[CRASH].alias("CRASH_ID"),
-        hit_and_run["UNIT_NBR"],
-        hit_and_run["VEH_MAKE_ID"],
-        licensed[CRASH].alias("person_crash_id"),
-        F.col("licensed_persons"),
-    )
+    crashes = hit_and_run.select(CRASH).distinct()
+    matched = crashes.join(licensed, crashes[CRASH] == licensed["person_crash_id"], "inner")
+    return with_crash_rows(hit_and_run.select(CRASH, "UNIT_NBR", "VEH_MAKE_ID"), matched)
 
 
 JOIN_ON_EXPRESSION_SQL = """

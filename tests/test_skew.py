@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.plans import building_blocks as blocks
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import quality
 from crashlens.sources.tables import TABLE_SCHEMAS
@@ -87,3 +88,19 @@ def skewed_dir(spark, tmp_path_factory):
 def test_hot_crash_gives_plain_join_answers(spark, skewed_dir, name, build, sql):
     tables = {t: spark.read.parquet(os.path.join(skewed_dir, f"{t}.parquet")) for t in ("units", "primary_person", "charges")}
     assert_same(build(tables), skewed_dir, sql)
+
+
+def test_the_units_of_a_hot_crash_spread_over_tasks(spark, skewed_dir):
+    """Joined to one row per crash without a broadcast, no task gets most of the hot crash's rows."""
+    units, persons = (spark.read.parquet(os.path.join(skewed_dir, f"{t}.parquet")) for t in ("units", "primary_person"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = blocks.qualified_columns(units, persons).where(F.col("CRASH_ID") == HOT)
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert sum(per_task) == HOT_UNITS and max(per_task) < HOT_UNITS / 2
