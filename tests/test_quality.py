@@ -57,3 +57,15 @@ def test_quarantine_holds_exactly_the_orphan_rows(spark, root, scratch_dir):
         written = spark.read.parquet(f"{folder}/{name}")
         assert written.columns == df.columns
         assert written.count() == counts.get(name, 0)
+
+
+def test_instants_with_the_same_local_time_are_two_values(spark):
+    """Two made-up times an hour apart on the night when clocks go back."""
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        times = spark.createDataFrame([(1699165800,), (1699169400,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+        row = quality.column_quality_profile(spark, {"times": times}).first()
+        assert (row["row_count"], row["distinct_count"]) == (2, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
