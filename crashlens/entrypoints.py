@@ -35,47 +35,56 @@ def _tables(spark: SparkSession, data_dir: str) -> CrashTables:
     return crash_tables(spark, data_dir)
 
 
+def _reported(spark: SparkSession, data_dir: str, report: str, result: DataFrame) -> DataFrame:
+    """Store an analysis's small result, write its text report, and return the stored result."""
+    path = _output(spark, f"results/{report}", data_dir)
+    result.coalesce(1).write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(result.schema).parquet(path)
+    reports.write_report(spark, report, stored, _output(spark, "reports", data_dir))
+    return stored
+
+
 def high_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.high_fatality_crashes(t["units"], t["primary_person"])
+    return _reported(spark, data_dir, "analytics_1", crash.high_fatality_crashes(t["units"], t["primary_person"]))
 
 
 def motor_vehicle_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crash.motor_vehicle_units(_tables(spark, data_dir)["units"])
+    return _reported(spark, data_dir, "analytics_2", crash.motor_vehicle_units(_tables(spark, data_dir)["units"]))
 
 
 def top_makes_fatal_no_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.top_makes_fatal_no_airbag(t["units"], t["primary_person"])
+    return _reported(spark, data_dir, "analytics_3", crash.top_makes_fatal_no_airbag(t["units"], t["primary_person"]))
 
 
 def hit_and_run_licensed_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.hit_and_run_licensed_makes(t["units"], t["primary_person"])
+    return _reported(spark, data_dir, "analytics_4", crash.hit_and_run_licensed_makes(t["units"], t["primary_person"]))
 
 
 def top_state_non_female(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crash.top_state_non_female(_tables(spark, data_dir)["primary_person"])
+    return _reported(spark, data_dir, "analytics_5", crash.top_state_non_female(_tables(spark, data_dir)["primary_person"]))
 
 
 def makes_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.makes_by_casualties(t["units"], t["primary_person"])
+    return _reported(spark, data_dir, "analytics_6", crash.makes_by_casualties(t["units"], t["primary_person"]))
 
 
 def top_ethnicity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.top_ethnicity_by_body_style(t["units"], t["primary_person"])
+    return _reported(spark, data_dir, "analytics_7", crash.top_ethnicity_by_body_style(t["units"], t["primary_person"]))
 
 
 def top_zips_alcohol(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.top_zips_alcohol(t["units"], t["primary_person"])
+    return _reported(spark, data_dir, "analytics_8", crash.top_zips_alcohol(t["units"], t["primary_person"]))
 
 
 def insured_severe_damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.insured_severe_damage_crashes(t["units"], t["damages"])
+    return _reported(spark, data_dir, "analytics_9", crash.insured_severe_damage_crashes(t["units"], t["damages"]))
 
 
 def top_vehicle_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +97,7 @@ def top_vehicle_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_makes_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return crash.top_makes_speeding(t["charges"], t["primary_person"], t["units"])
+    return _reported(spark, data_dir, "analytics_10", crash.top_makes_speeding(t["charges"], t["primary_person"], t["units"]))
 
 
 def males_killed_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +191,8 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orphan rows per table and unit, and write the orphan rows to a quarantine folder."""
     t = _tables(spark, data_dir)
     children = {name: t[name] for name in ("primary_person", "charges", "restrictions", "endorsements")}
-    quality.write_orphan_quarantine(t["units"], children, _output(spark, "quarantine", data_dir))
-    return quality.orphan_rows(t["units"], children)
+    quarantine = quality.write_orphan_quarantine(t["units"], children, _output(spark, "quarantine", data_dir))
+    return quality.rows_per_unit(quarantine)
 
 
 def top_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,14 +234,15 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_args(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]):
-    """Sources, file globs and work folder for a streaming query over ``data_dir``.
+    """Sources and work folder for a streaming query over ``data_dir``.
+
+    The pattern matches a table that is one file as well as a folder of files.
 
     The work folder depends on the data folder, so progress saved for one
     input is never resumed against another.
     """
-    folders = {table: data_dir for table in tables}
-    globs = {table: f"{table}.parquet" for table in tables}
-    return folders, _output(spark, f"streaming/{name}", data_dir), globs
+    folders = {table: f"{data_dir}/{table}.parque[t]" for table in tables}
+    return folders, _output(spark, f"streaming/{name}", data_dir)
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -241,41 +251,41 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def streaming_motor_vehicle_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    folders, work, globs = _stream_args(spark, data_dir, "motor_vehicle_units", ("units",))
+    folders, work = _stream_args(spark, data_dir, "motor_vehicle_units", ("units",))
     return stream_jobs.streaming_motor_vehicle_units(
-        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+        spark, folders, work, state_partitions=_state_partitions(spark)
     )
 
 
 def streaming_top_vehicle_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    folders, work, globs = _stream_args(spark, data_dir, "top_vehicle_colors", ("units",))
+    folders, work = _stream_args(spark, data_dir, "top_vehicle_colors", ("units",))
     return stream_jobs.streaming_top_vehicle_colors(
-        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+        spark, folders, work, state_partitions=_state_partitions(spark)
     )
 
 
 def streaming_units_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    folders, work, globs = _stream_args(spark, data_dir, "units_dedup_ingest", ("units",))
+    folders, work = _stream_args(spark, data_dir, "units_dedup_ingest", ("units",))
     return stream_jobs.streaming_units_dedup_ingest(
-        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+        spark, folders, work, state_partitions=_state_partitions(spark)
     )
 
 
 def streaming_high_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    folders, work, globs = _stream_args(
+    folders, work = _stream_args(
         spark, data_dir, "high_fatality_crashes", ("units", "primary_person")
     )
     return stream_jobs.streaming_high_fatality_crashes(
-        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+        spark, folders, work, state_partitions=_state_partitions(spark)
     )
 
 
 def streaming_insured_severe_damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    folders, work, globs = _stream_args(
+    folders, work = _stream_args(
         spark, data_dir, "insured_severe_damage_crashes", ("units", "damages")
     )
     return stream_jobs.streaming_insured_severe_damage_crashes(
-        spark, folders, work, globs, state_partitions=_state_partitions(spark)
+        spark, folders, work, state_partitions=_state_partitions(spark)
     )
 
 

@@ -132,6 +132,12 @@ def _write_report(lines: DataFrame, name: str, output_path: str) -> None:
     )
 
 
+def write_report(spark: SparkSession, name: str, result: DataFrame, output_path: str) -> None:
+    """Write the text report ``name`` of one analysis ``result`` as ``<output_path>/<name>/``."""
+    fmt = next(fmt for fmt in REPORT_FORMATS if fmt.name == name)
+    _write_report(report_lines(spark, fmt, result), name, output_path)
+
+
 def write_text_reports(lines: DataFrame, output_path: str) -> None:
     """Write one text report per name as ``<output_path>/<report>/``, replacing earlier ones.
 
@@ -161,7 +167,7 @@ def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = Non
         f"{shared_work_dir(spark)}/crashlens/{spark.sparkContext.applicationId}/reports"
     )
     tables = load_configured_tables(
-        spark, config["input_path"], files, fmt=fmt, options=config.get("options")
+        spark, config["input_path"], files, fmt=fmt, options=config.get("options"), register_views=False
     )
     if _needs_staging(files, fmt):
         staged = {}

@@ -72,8 +72,8 @@ def test_plan_is_lazy_and_jvm_only(spark, loaded, name):
         assert marker not in plan, (name, marker)
 
 
-def test_scan_reads_only_needed_columns(spark, sf001):
-    df = ep.motor_vehicle_units(spark, sf001)
+def test_scan_reads_only_needed_columns(spark, loaded):
+    df = crash.motor_vehicle_units(loaded["units"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<UNIT_DESC_ID:string>" in plan or "struct<UNIT_DESC_ID:string>" in plan
 

@@ -57,3 +57,12 @@ def test_reports_of_empty_tables(spark, scratch_dir):
     assert ("analytics_5", 1) not in got
     assert got[("analytics_10", 1)] == "Top 5 Vehicle Makes where drivers meet the specified criteria:"
     assert len(got) == 4 + 5  # four scalar lines, five headings
+
+
+def test_an_analysis_run_alone_leaves_its_report(spark, odd):
+    for k, name in enumerate(["high_fatality_crashes", "motor_vehicle_units", "top_makes_fatal_no_airbag"], 1):
+        getattr(ep, name)(spark, odd)
+        written = reports.read_text_reports(spark, ep._output(spark, "reports", odd)).where(f"report = 'analytics_{k}'")
+        loaded = dict(tables.crash_tables(spark, odd).items())
+        expected = reports.all_report_lines(spark, loaded).where(f"report = 'analytics_{k}'")
+        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))

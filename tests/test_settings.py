@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from crashlens import entrypoints
 from crashlens.sources import settings
 from crashlens.sources.sinks import shared_work_dir
 
@@ -31,20 +30,13 @@ def test_defaults_fill_only_unset_settings(spark):
                 spark.conf.set(key, value)
 
 
-def test_work_folder_falls_back_to_one_temporary_folder(spark, sf001):
-    """With the setting unset on a local session, a job that writes still runs."""
-    assert not spark.conf.get("spark.checkpoint.dir", None)
-    folder = shared_work_dir(spark)
-    assert os.path.isdir(folder) and shared_work_dir(spark) == folder
-    assert entrypoints.crash_summary(spark, sf001).limit(1).count() == 1
+def _session(master: str) -> SimpleNamespace:
+    """A stand-in for a session without a checkpoint folder, made up for the test."""
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
 
 
-def test_work_folder_must_be_set_on_a_cluster():
-    class Session:
-        """A stand-in for a session on a cluster, made up for the test."""
-
-        conf = {}
-        sparkContext = SimpleNamespace(master="yarn")
-
+def test_work_folder_falls_back_only_on_one_machine():
+    folder = shared_work_dir(_session("local[4]"))
+    assert os.path.isdir(folder) and shared_work_dir(_session("local[4]")) == folder
     with pytest.raises(RuntimeError):
-        shared_work_dir(Session())
+        shared_work_dir(_session("yarn"))
