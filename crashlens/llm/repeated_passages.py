@@ -179,6 +179,25 @@ def repeated_ranges(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     return rows.mapInArrow(pack, "bucket int, frame binary").groupBy("bucket").applyInArrow(find, RANGES)
 
 
+def _without_ranges(texts: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's word count, the number of its words in ``ranges``, and the other words joined by spaces."""
+    words, counts = split_words(texts)
+    starts = offsets_of(counts)
+    owner, flat = pc.list_parent_indices(ranges).to_numpy(), ranges.flatten()
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, starts[owner] + flat.field("begin").to_numpy(), 1)
+    np.add.at(change, starts[owner] + flat.field("stop").to_numpy(), -1)
+    kept = np.cumsum(change)[:-1] == 0
+    left = np.concatenate(([0], np.cumsum(kept)))[starts]
+    lists = pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), words.filter(pa.array(kept)))
+    return counts, counts - np.diff(left), pc.binary_join(lists, " ")
+
+
+def _ranges_by_key(docs: DataFrame, text: str, key: str) -> DataFrame:
+    found = repeated_ranges(docs, text, key).groupBy("key")
+    return found.agg(F.collect_list(F.struct("begin", "stop")).alias("_ranges")).withColumnRenamed("key", key)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Every text without the words that repeat earlier ones.
 
@@ -187,30 +206,27 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     integer and not null; rows that repeat a key and its text count as one
     document, so they don't remove each other.  A null text has no words.
     """
-    marked = repeated_ranges(docs, text, key).groupBy("key").agg(F.collect_list(F.struct("begin", "stop")).alias("ranges"))
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(marked, "key", "left")
+    rows = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            words, counts = split_words(batch.column("text"))
-            starts = offsets_of(counts)
-            lists = batch.column("ranges")
-            owner, ranges = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
-            change = np.zeros(len(words) + 1, np.int64)
-            np.add.at(change, starts[owner] + ranges.field("begin").to_numpy(), 1)
-            np.add.at(change, starts[owner] + ranges.field("stop").to_numpy(), -1)
-            kept = np.cumsum(change)[:-1] == 0
-            left = np.concatenate(([0], np.cumsum(kept)))[starts]
-            lists = pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), words.filter(pa.array(kept)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("key"),
-                    pa.array(counts, pa.int64()),
-                    pa.array(counts - np.diff(left), pa.int64()),
-                    pc.binary_join(lists, " "),
-                ],
-                ["key", "n_words", "n_removed", "kept"],
-            )
-
-    found = rows.select("key", "text", "ranges").mapInArrow(remove, "key long, n_words long, n_removed long, kept string")
-    return found.withColumnRenamed("key", key)
+            counts, removed, kept = _without_ranges(batch.column("text"), batch.column("_ranges"))
+            columns = [batch.column(key), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), kept]
+            yield pa.RecordBatch.from_arrays(columns, [key, "n_words", "n_removed", "kept"])
+
+    joined = rows.join(_ranges_by_key(docs, text, key), key, "left").select(key, "text", "_ranges")
+    return joined.mapInArrow(remove, f"`{key}` long, n_words long, n_removed long, kept string")
+
+
+def replace_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with all columns, the texts that repeat earlier passages cut as by :func:`remove_repeats`."""
+    columns = docs.columns
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, text):
+            _, removed, kept = _without_ranges(batch.column(text), batch.column("_ranges"))
+            cut = pc.if_else(pa.array(removed > 0), kept, batch.column(text))
+            yield pa.RecordBatch.from_arrays([cut if c == text else batch.column(c) for c in columns], columns)
+
+    joined = docs.join(_ranges_by_key(docs, text, key), key, "left").select(*columns, "_ranges")
+    return joined.mapInArrow(replace, docs.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.decontamination import drop_contaminated
 from crashlens.llm.language import keep_identified
 from crashlens.llm.queries import encoded_digests, language_model
-from crashlens.llm.repeated_passages import remove_repeats
+from crashlens.llm.repeated_passages import replace_repeated
 from crashlens.llm.simhash import keep_one_of_each
 
 
@@ -28,13 +28,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages out of documents that repeat earlier ones; other documents keep their text as it is."""
-    changed = remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    joined = docs.join(changed, "doc_id", "left")
-    text = F.coalesce("kept", "text")
     # A document's length follows its text.
-    length = F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.char_length("kept"))
-    kind = docs.schema["n_chars"].dataType
-    return joined.withColumns({"text": text, "n_chars": length.cast(kind)}).select(docs.columns)
+    return replace_repeated(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
