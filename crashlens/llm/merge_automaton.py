@@ -57,19 +57,21 @@ class MergeAutomaton:
             arcs[right, before >> 3] &= ~np.uint8(1 << (before & 7))
             arcs[both] = arcs[left]
             known = max(known, both + 1)
-        self.arcs = arcs
+        # Most labels lead on from the same states as some other label, so equal rows are kept once.
+        rows: dict[bytes, int] = {}
+        self.row = np.array([rows.setdefault(row.tobytes(), len(rows)) for row in arcs], np.int32)
+        self.arcs = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
 
     def follows(self, last: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether the state behind each ``last`` token has an arc labelled ``token``."""
         state = self.state[last]
-        return (self.arcs[token, state >> 3] >> (state & 7).astype(np.uint8)) & 1 == 1
-
+        return (self.arcs[self.row[token], state >> 3] >> (state & 7).astype(np.uint8)) & 1 == 1
 
     def __getstate__(self) -> tuple:
-        return self.state, self.arcs.shape, zstandard.compress(self.arcs.tobytes())
+        return self.state, self.row, self.arcs.shape, zstandard.compress(self.arcs.tobytes())
 
     def __setstate__(self, packed: tuple) -> None:
-        self.state, shape, arcs = packed
+        self.state, self.row, shape, arcs = packed
         self.arcs = np.frombuffer(zstandard.decompress(arcs), np.uint8).reshape(shape)
 
 
