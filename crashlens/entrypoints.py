@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.models import fatality
 from crashlens.plans import building_blocks as blocks
 from crashlens.plans import crash_analyses as crash
-from crashlens.plans import quality, reports
+from crashlens.plans import crash_patterns as patterns
+from crashlens.plans import quality, record_checks, reports
 from crashlens.plans import safety_profiles as safety
 from crashlens.plans import unit_analyses as unit
 from crashlens.sources.sinks import shared_work_dir, write_table
@@ -460,3 +461,37 @@ def top_makes_by_hit_and_run_units(spark: SparkSession, data_dir: str) -> DataFr
 def restricted_driver_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return safety.restricted_driver_fatality(t["units"], t["restrictions"])
+
+
+def collision_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.collision_partners(_tables(spark, data_dir)["units"])
+
+
+def damaged_property_by_crash_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return patterns.damaged_property_by_crash_severity(t["damages"], t["units"])
+
+
+def monthly_road_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.monthly_road_deaths(_tables(spark, data_dir)["primary_person"])
+
+
+def fatality_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return patterns.fatality_risk_factors(t["units"], t["primary_person"])
+
+
+def standardise_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    labelled = ("units", "primary_person", "restrictions", "endorsements")
+    return record_checks.standardise_labels({name: t[name] for name in labelled})
+
+
+def inconsistent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return record_checks.inconsistent_records(t["units"], t["primary_person"])
+
+
+def unqualified_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return record_checks.unqualified_drivers(t["units"], t["primary_person"], t["endorsements"], t["charges"])
