@@ -4,8 +4,8 @@ The benchmark's passages form a TF-IDF matrix whose word weights come from all
 documents.  A randomised singular value decomposition, each step of which is a
 Spark job over the passages, gives a space of at most :data:`RANK` dimensions.
 Every document is cut into overlapping windows of about the passages' lengths;
-windows that draw enough of their weight from the benchmark's words are folded
-into that space and compared with all passages by cosine.
+windows with enough of the benchmark's words in and around them to pass the check
+below are folded into that space and compared with all passages by cosine.
 
 Close pairs are checked word by word: the longest common subsequence must cover
 most of the passage, and the passage's answer must be there.
@@ -31,8 +31,8 @@ from crashlens.llm.batches import offsets_of, runs, sliced, split_words, written
 from crashlens.llm.vocabulary import word_codes
 
 BLOCK_PASSAGES, RANK, EXTRA_DIMENSIONS, POWER_STEPS = 10_000, 128, 10, 2
-#: A window's least share of weight from benchmark words, and its least cosine with a passage.
-LEAST_KNOWN, LEAST_COSINE = 0.4, 0.5
+#: A window's least cosine with a passage.
+LEAST_COSINE = 0.5
 #: The least share of a passage's words in common order, and of its answer's words.
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.5
 #: Without a given answer, a passage's rarest words stand for it.
@@ -60,7 +60,6 @@ class Index:
 
     terms: pa.Array
     weights: np.ndarray
-    unknown_weight: float
     basis: np.ndarray
     passages: list[Passage]
     vectors: np.ndarray
@@ -178,14 +177,27 @@ def build_index(docs: DataFrame, rows: list, n_docs: int) -> Index | None:
     basis = randomised_basis(written(table, "passages"), len(terms), RANK)
     vectors = np.array([np.array(values) @ basis[own] for own, values in matrix], np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Index(terms, weights, float(np.log1p(n_docs)), basis, passages, vectors)
+    return Index(terms, weights, basis, passages, vectors)
+
+
+def may_match(places: np.ndarray, begin: np.ndarray, end: np.ndarray, passages: list[Passage]) -> np.ndarray:
+    """Which stretches of a text have as many benchmark words and answer words as the least demanding passage needs.
+
+    No stretch that passes the word-by-word check with one of ``passages`` is left out.
+    """
+    asked = np.unique(np.concatenate([list(p.answer) for p in passages]))
+    enough = np.ones(len(begin), bool)
+    for counted, least in (
+        (places >= 0, LEAST_COMMON * min(len(p.terms) for p in passages)),
+        (np.isin(places, asked), LEAST_ANSWER * min(len(p.answer) for p in passages)),
+    ):
+        total = np.concatenate(([0], np.cumsum(counted)))
+        enough &= total[end] - total[begin] >= least
+    return enough
 
 
 def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int, float]]:
     """Windows close to a passage in the latent space: text, begin, end, passage and cosine."""
-    known = np.where(places >= 0, index.weights[places], 0.0)
-    every = np.where(places >= 0, known, index.unknown_weight)
-    known_sum, every_sum = (np.concatenate(([0.0], np.cumsum(w))) for w in (known, every))
     starts = offsets_of(counts)
     # Index -1, an unknown word, adds nothing.
     weighted = np.vstack([index.basis * index.weights[:, None], np.zeros(index.basis.shape[1])]).astype(np.float32)
@@ -196,7 +208,9 @@ def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
         text = np.repeat(np.arange(len(counts)), per_text)
         begin = starts[text] + step * runs(np.zeros(len(counts), np.int64), per_text)
         end = np.minimum(begin + size, starts[text + 1])
-        likely = known_sum[end] - known_sum[begin] >= LEAST_KNOWN * (every_sum[end] - every_sum[begin])
+        # As far around the window as the longest passage is looked for.
+        first, last = np.maximum(begin - size // 2, starts[text]), np.minimum(end + size // 2, starts[text + 1])
+        likely = may_match(places, first, last, [index.passages[number] for number in of])
         text, begin, end = text[likely], begin[likely], end[likely]
         for part in range(0, len(text), 2048):
             a, b = begin[part : part + 2048], end[part : part + 2048]

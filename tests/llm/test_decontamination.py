@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crashlens.llm import decontamination as dc
@@ -46,6 +47,27 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(corpus):
     assert kept.columns == docs.columns and kept.count() == docs.count() - len({d for d, _ in found}) - 1
 
 
+def test_passages_with_three_in_ten_words_changed_are_found_in_a_large_corpus(corpus, monkeypatch):
+    docs, items, _ = corpus
+    copies = 100_000  # every document counts as so many
+    count = dc.document_frequencies
+    monkeypatch.setattr(dc, "document_frequencies", lambda *given: count(*given) * copies)
+    rows = items.where("trim(text) != ''").selectExpr("item_id item", "text", "null answer").collect()
+    index = dc.build_index(docs, rows, docs.count() * copies)
+    rng = random.Random(5)
+    new = lambda n: [f"y{rng.randrange(10**6)}" for _ in range(n)]  # words made up for the test
+    texts, planted = [], set()
+    for row in rows * 20:
+        words = row.text.split()
+        for at in rng.sample(range(len(words)), 3 * len(words) // 10):
+            words[at : at + 1] = new(1)
+        planted.add((len(texts), row.item))
+        texts.append(" ".join([*new(rng.randrange(100)), *words, *new(rng.randrange(100))]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["key", "text"])
+    found = {match[:2] for match in dc._matches(batch, index)}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+
+
 def test_the_search_in_blocks_finds_the_same(corpus, monkeypatch):
     docs, items, _ = corpus
     pairs = lambda: {(r.doc_id, r.item_id) for r in dc.find_benchmark_passages(docs, items).collect()}
