@@ -4,11 +4,11 @@ A text is read as word shingles, and cut into windows that overlap by half, so
 that a notice lies whole in one of them.  Windows and notices get MinHash
 signatures; those that agree in a band meet in an equality join, and the share of
 the notice's shingles in the window is then counted exactly.  A window is at most
-four times as long as the notice, so a match shares at least 0.19 of all shingles
-of both; with 64 bands of one hash each, 1 in 700,000 matches isn't retrieved.
+four times as long as the notice, so a match shares at least 0.18 of all shingles
+of both; with 64 bands of one hash each, 1 in 300,000 matches isn't retrieved.
 
-Everything is a DataFrame expression.  Texts, and then windows, that share no
-shingle with any notice can't match and are left out before the signatures.
+Everything is a DataFrame expression.  Texts, and then windows, that lack the
+shingles of which every match has one are left out before the signatures.
 """
 
 from __future__ import annotations
@@ -16,21 +16,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHINGLE_WORDS, LEAST_CONTAINED, BANDS = 5, 0.8, 64
+SHINGLE_WORDS, LEAST_CONTAINED, LEAST_TELLING, BANDS = 5, 0.8, 2, 64
+
+GNU = {
+    "GPL": "GNU General Public License",
+    "LGPL": "GNU Lesser General Public License",
+    "AGPL": "GNU Affero General Public License",
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices(short: str, version: str) -> list[tuple[str, str]]:
+    """Short and long notices of one GNU license, for this version only and for later ones too."""
+    name, number = GNU[short], version.removesuffix(".0")
+    only, later = f"{short}-{version}", f"{short}-{version}-or-later"
+    program = f"This program is free software: you can redistribute it and/or modify it under the terms of the {name}"
+    published = "as published by the Free Software Foundation"
+    numbers = dict.fromkeys([f"version {number}", f"version {version}", f"v{number}", version])
+    named = [*(f"the {name} {n}" for n in numbers), f"the GNU {short} version {number}"]
+    return [
+        *((only, f"under {n}") for n in named),
+        *((later, f"under {n} or {after}") for n in named for after in ("later", "any later version", "(at your option) any later version")),
+        (only, f"{program} version {number} {published}."),
+        (only, f"{program} {published}, version {number} of the License."),
+        (later, f"{program} {published}, either version {number} of the License, or (at your option) any later version."),
+    ]
+
+
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_TWO = f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_FREE_USE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
 #: Notices by which works state their license, by SPDX identifier.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    *(("MIT", f"{stated} under the MIT License.") for stated in ("Released", "Licensed", "Distributed", "Available", "Published")),
+    ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("Apache-2.0", "under the Apache License, Version 2.0."),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    *(notice for short, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")) for notice in _gnu_notices(short, version)),
+    # The sentence that all BSD licenses begin with doesn't tell which one it is.
+    ("LicenseRef-BSD", _BSD),
+    ("BSD-2-Clause", f"{_BSD_TWO} This software is provided"),
+    ("BSD-3-Clause", f"{_BSD_TWO} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. This software is provided"),
+    ("ISC", f"{_FREE_USE}, provided that the above copyright notice and this permission notice appear in all copies. The software is provided \"as is\""),
+    ("0BSD", f"{_FREE_USE}. The software is provided \"as is\""),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
+    *((f"CC-{code}-{version}", f"under CC {code} {version}.") for code in CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in CREATIVE_COMMONS.items()),
+    *((f"CC-{code}-3.0", f"Creative Commons {name} 3.0 Unported") for code, name in CREATIVE_COMMONS.items()),
 ]
 
 
@@ -63,12 +107,50 @@ def _signature(shingles: Column) -> Column:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """Each notice's ``license``, distinct ``wanted`` shingles, and the power of two that its windows overlap by."""
+    """Each notice's ``license``, distinct ``wanted`` shingles, and the power of two that its windows overlap by.
+
+    ``telling`` holds, for every similar notice of another license, the shingles
+    that only this one has; ``longer`` lists those among them that include it.
+    """
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices])
     listed = spark.range(1, numPartitions=1).select(F.posexplode(rows).alias("notice", "row")).select("notice", "row.*")
-    wanted = F.array_distinct(_over_words(F.col("text"), lambda *words: F.concat_ws(" ", *words)))
-    shingles = listed.withColumn("wanted", wanted).where(F.size("wanted") > 0)
-    return shingles.withColumn("reach", F.pow(F.lit(2), F.ceil(F.log2(F.size("wanted")))).cast("int"))
+    # With repeats, which count for the length.
+    shingles = listed.withColumn("all", _over_words(F.col("text"), lambda *words: F.concat_ws(" ", *words)))
+    about = F.struct("notice", "license", "text", F.array_distinct("all").alias("wanted"), F.size("all").alias("length"))
+    every = shingles.where(F.size("all") > 0).agg(F.collect_list(about).alias("every"))
+    similar = F.filter(
+        "every",
+        lambda other: (other.license != F.col("license"))
+        & (F.size(F.array_intersect("wanted", other.wanted)) >= F.size("wanted") / 2),
+    )
+    return (
+        every.select("every", F.explode("every").alias("row"))
+        .select("every", "row.*")
+        .withColumn("similar", similar)
+        .select(
+            "notice",
+            "license",
+            "text",
+            "wanted",
+            F.array_distinct(
+                F.filter(
+                    F.transform("similar", lambda other: F.array_except("wanted", other.wanted)),
+                    lambda own: F.size(own) > 0,
+                )
+            ).alias("telling"),
+            F.transform(
+                F.filter("similar", lambda other: F.size(F.array_except("wanted", other.wanted)) == 0),
+                lambda other: other.notice,
+            ).alias("longer"),
+            F.pow(F.lit(2), F.ceil(F.log2("length"))).cast("int").alias("reach"),
+        )
+    )
+
+
+def _needed(shingles: list) -> list:
+    """So many of a notice's last shingles that every match has one of them."""
+    may_miss = sum(found / len(shingles) >= LEAST_CONTAINED for found in range(len(shingles)))
+    return shingles[-1 - may_miss :]
 
 
 def find_licenses(
@@ -77,15 +159,17 @@ def find_licenses(
     """Documents with a license notice: ``key``, ``license`` and ``contained`` (the share of the notice found).
 
     One row for each document and license, with the best match; at least 0.8 of
-    a notice's shingles must be there.  Letter case, punctuation and line breaks
-    don't matter.  Null texts and texts of fewer than five words have none.
+    a notice's shingles must be there, among them two (or the only one) of those
+    that tell it from each similar notice of another license.  A notice that is
+    part of a longer one doesn't count beside it.  Letter case, punctuation and line
+    breaks don't matter.  Null texts and texts of fewer than five words have none.
     """
     spark = docs.sparkSession
     known = notice_table(spark, notices)
     # The notices are a list in the driver's memory, so all that is made of them is small.
-    hashes = known.select(F.explode(_hashes(F.col("text"))).alias("h")).distinct().collect()
-    any_hash = F.array(*[F.lit(row.h) for row in hashes]).cast("array<bigint>")
-    any_wanted = F.array(*[F.lit(s) for row in known.select("wanted").collect() for s in row.wanted]).cast("array<string>")
+    listed = known.select("wanted", F.array_distinct(_hashes(F.col("text"))).alias("hashes")).collect()
+    any_hash = F.array(*map(F.lit, sorted({h for row in listed for h in _needed(row.hashes)}))).cast("array<bigint>")
+    any_wanted = F.array(*map(F.lit, sorted({s for row in listed for s in _needed(row.wanted)}))).cast("array<string>")
     reaches = sorted({row.reach for row in known.select("reach").collect()}) or [1]
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -97,15 +181,29 @@ def find_licenses(
         F.arrays_overlap("window", any_wanted)
     )
     banded = windows.select("key", "reach", "window", F.explode(_signature(F.col("window"))).alias("b"))
-    signed = known.select("notice", "license", "wanted", "reach", F.explode(_signature(F.col("wanted"))).alias("b"))
+    about = ["notice", "license", "wanted", "telling", "longer", "reach"]
+    signed = known.select(*about, F.explode(_signature(F.col("wanted"))).alias("b"))
     retrieved = (
         banded.select("key", "reach", "window", "b.*")
-        .join(F.broadcast(signed.select("notice", "license", "wanted", "reach", "b.*")), ["reach", "band", "least"])
+        .join(F.broadcast(signed.select(*about, "b.*")), ["reach", "band", "least"])
     )
     share = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
-    return (
-        retrieved.select(F.col("key").alias(key), "license", share.alias("contained"))
-        .where(F.col("contained") >= LEAST_CONTAINED)
-        .groupBy(key, "license")
+    told_apart = F.forall(
+        "telling", lambda own: F.size(F.array_intersect("window", own)) >= F.least(F.size(own), F.lit(LEAST_TELLING))
+    )
+    matches = (
+        retrieved.withColumn("contained", share)
+        .where((F.col("contained") >= LEAST_CONTAINED) & told_apart)
+        .groupBy("key", "notice", "license", "longer")
         .agg(F.max("contained").alias("contained"))
     )
+    # A text has at most one entry for each notice.
+    by_text = matches.groupBy("key").agg(
+        F.collect_list(F.struct("notice", "license", "longer", "contained")).alias("all")
+    )
+    whole = F.filter("all", lambda m: ~F.arrays_overlap(m.longer, F.transform("all", lambda other: other.notice)))
+    return (
+        by_text.select("key", F.explode(whole).alias("m"))
+        .groupBy(F.col("key").alias(key), F.col("m.license").alias("license"))
+        .agg(F.max("m.contained").alias("contained"))
+    )
