@@ -2,8 +2,8 @@
 
 Each applies its operator to the whole table it is meant for and derives a
 compact result (digests, counts, verdicts) from the operator's output.
-``data_dir`` holds ``documents.parquet``, ``benchmark.parquet`` and
-``pages.parquet``.
+``data_dir`` holds ``documents.parquet``, ``benchmark.parquet``,
+``pages.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm import byte_encoding
+from crashlens.llm.centroid_clustering import cluster_vectors
 from crashlens.llm.decontamination import find_benchmark_passages
 from crashlens.llm.host_rules import judge_documents
 from crashlens.llm.language import LanguageModel, fit_languages, predict_languages
@@ -114,3 +116,21 @@ def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded as byte-level tokens and decoded again, as digests."""
+    encoded = byte_encoding.encode_documents(documents(spark, data_dir))
+    return byte_encoding.decode_documents(encoded).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it is from the centroid, and a digest of the centroid."""
+    clusters = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), dimensions=64)
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clusters.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
