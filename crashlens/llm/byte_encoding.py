@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.batches import offsets_of, runs, sliced, sums_by_run, written
+from crashlens.llm.patterns import EVERY_CHARACTER, as_ranges, spelled_out
 
 #: The split pattern of the vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -44,24 +45,17 @@ def default_ranks() -> str:
 
 @functools.cache
 def _members(character_class: str) -> str:
-    """The characters that ``tiktoken`` counts to a class, as the inside of a bracket expression.
-
-    Its tables are of another Unicode version than those of Python's libraries.
-    """
+    """The characters that ``tiktoken`` counts to a class, as ranges."""
     single = tiktoken.Encoding(
         "bytes", pat_str=character_class, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={}
     )
-    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, 0x110000))))
-    codes = np.frombuffer(bytes(single.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32)
-    new = np.flatnonzero(np.r_[True, np.diff(codes) != 1, True])
-    return "".join(f"\\U{codes[a]:08x}-\\U{codes[b - 1]:08x}" for a, b in itertools.pairwise(new))
+    return as_ranges(bytes(single.encode_ordinary(EVERY_CHARACTER)).decode())
 
 
+@functools.cache
 def compiled(pattern: str) -> re.Pattern:
     """``pattern`` for Python's ``re``, with the character classes of ``tiktoken``."""
-    named = r"\\p\{\w+\}|\\s"
-    inside = re.sub(r"\[.*?\]", lambda m: re.sub(named, lambda c: _members(c[0]), m[0]), pattern)
-    return re.compile(re.sub(named, lambda c: f"[{_members(c[0])}]", inside.replace(r"\S", rf"[^{_members(r'\s')}]")))
+    return re.compile(spelled_out(pattern, _members))
 
 
 class ByteEncoder:

@@ -13,6 +13,7 @@ Every document is scored on its whole text.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,48 +21,63 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import sliced, split_words, sums_by_run
-from crashlens.llm.vocabulary import default_vocabulary, trie, vocabulary, word_codes
+from crashlens.llm.batches import offsets_of, runs, sliced, split_words, sums_by_run
+from crashlens.llm.vocabulary import cut_words, default_vocabulary, lowered, trie, vocabulary, word_codes
 
 #: Labelled documents per language that a model is fitted on, those with the smallest key hashes.
 SAMPLE = 1000
 ROUNDS, SMOOTHING = 4, 0.05
 #: Piece probabilities are multiplied by this much for each byte, so that long words stay representable.
 PER_BYTE = np.exp(2.0)
+#: A run's probabilities are brought back to 1 after so many bytes; models are fitted on parts of so many letters.
+RESCALED, PART = 64, 20
 UNKNOWN = "und"
+_LETTERS = regex.compile(r"\n|\p{L}+")
 
 
-def _letter_runs(texts: pa.Array, path: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _letter_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct lower-case runs of letters, and the texts' runs as indices into them, with each text's count."""
     words, word_counts = split_words(texts)
     distinct, word_code = word_codes(words)
-    pieces, piece_code, piece_counts = vocabulary(path).pieces(distinct)
-    letters = np.fromiter((p.isalpha() for p in pieces), bool, len(pieces))
-    kept = letters[piece_code]
-    # Most words are one run; the others' runs are counted once for each time the word occurs.
-    owner = np.repeat(np.arange(len(distinct)), piece_counts)[kept]
-    per_word = np.bincount(owner, minlength=len(distinct))
-    first = np.concatenate(([0], np.cumsum(per_word)))[:-1]
+    found, run_code, per_word = cut_words(lowered(distinct), _LETTERS)
+    # A word's runs count once for each time the word occurs.
     times = per_word[word_code]
-    before = np.cumsum(times) - times
-    places = np.arange(times.sum()) + np.repeat(first[word_code] - before, times)
-    return pa.array(pieces, pa.string()), piece_code[kept][places], sums_by_run(times, word_counts)
+    places = runs(offsets_of(per_word)[:-1][word_code], times)
+    return pa.array(found, pa.string()), run_code[places], sums_by_run(times, word_counts)
 
 
-def _forward(runs: pa.Array, probability: np.ndarray, path: str, arcs: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled probability of every prefix of every run in each language; and where each run ends."""
-    lengths = pc.binary_length(runs).to_numpy(zero_copy_only=False).astype(np.int64)
+def _forward(pieces: pa.Array, probability: np.ndarray, path: str, arcs: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled probability of every prefix of every run in each language; where each run ends; each run's log scale.
+
+    Every :data:`RESCALED` bytes, what a run has reached in a language is divided
+    by its largest value, so that runs of any length stay representable.
+    """
+    lengths = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(lengths + 1) - 1
-    sums = np.zeros((int(lengths.sum()) + len(runs), probability.shape[1]))
+    sums = np.zeros((int(lengths.sum()) + len(pieces), probability.shape[1]))
     sums[ends - lengths] = 1
-    for source, target, token in trie(path).arcs(runs):
+    scale = np.zeros((len(pieces), probability.shape[1]))
+    ahead, done = np.arange(trie(path).depth), 0
+    for source, target, token in trie(path).arcs(pieces):
+        # Single bytes are entries, so the first arcs from a place are one byte long and there for every run.
+        if len(source) and target[0] == source[0] + 1:
+            done += 1
+            if done % RESCALED == 0:
+                run = np.searchsorted(ends, source)
+                reached = np.minimum(source[:, None] + ahead, ends[run][:, None])
+                largest = sums[reached].max(axis=1)
+                largest[largest == 0] = 1
+                scale[run] += np.log(largest)
+                row, column = np.nonzero(np.diff(reached, prepend=-1, axis=1))
+                sums[reached[row, column]] /= largest[row]
         sums[target] += sums[source] * probability[token]
         if arcs is not None:
             arcs.append((source, target, token))
-    return sums, ends
+    return sums, ends, scale
 
 
 def _scaled(probability: np.ndarray, path: str) -> np.ndarray:
@@ -71,15 +87,18 @@ def _scaled(probability: np.ndarray, path: str) -> np.ndarray:
 
 def fit_pieces(texts: pa.Array, path: str) -> np.ndarray:
     """Piece probabilities of one language, from a bounded number of its texts."""
-    pieces, codes, _ = _letter_runs(texts, path)
-    times = np.bincount(codes, minlength=len(pieces))
-    runs, times = pieces.filter(pa.array(times > 0)), times[times > 0]
+    found, codes, _ = _letter_runs(texts)
+    times = np.bincount(codes, minlength=len(found))
+    # Longer runs are fitted in parts, which need no rescaling.
+    parts = [[run[k : k + PART] for k in range(0, len(run), PART)] for run in found.to_pylist()]
+    times = np.repeat(times, [len(own) for own in parts])
+    pieces, times = pa.array(itertools.chain.from_iterable(parts), pa.string()).filter(pa.array(times > 0)), times[times > 0]
     size = len(vocabulary(path).labels)
     probability = np.full(size, 1 / size)
     for _ in range(ROUNDS):
         arcs: list = []
         scaled = _scaled(probability[:, None], path)
-        forward, ends = _forward(runs, scaled, path, arcs)
+        forward, ends, _ = _forward(pieces, scaled, path, arcs)
         backward = np.zeros(len(forward))
         # Each run's occurrences are shared out among its segmentations.
         whole = forward[ends, 0]
@@ -103,11 +122,11 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The most probable language of each text, and its share of the probability of all languages."""
-        runs, codes, counts = _letter_runs(texts, self.path)
+        pieces, codes, counts = _letter_runs(texts)
         if not self.languages:
             return np.full(len(texts), UNKNOWN), np.zeros(len(texts))
-        sums, ends = _forward(runs, _scaled(self.probability, self.path), self.path)
-        logs = np.log(np.maximum(sums[ends], 1e-300))
+        sums, ends, scale = _forward(pieces, _scaled(self.probability, self.path), self.path)
+        logs = np.log(np.maximum(sums[ends], 1e-300)) + scale
         totals = sums_by_run(logs[codes], counts)
         totals -= totals.max(axis=1, keepdims=True)
         shares = np.exp(totals) / np.exp(totals).sum(axis=1, keepdims=True)

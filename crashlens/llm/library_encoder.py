@@ -11,7 +11,7 @@ import functools
 import os
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from crashlens.llm.vocabulary import WORD_END, vocabulary
 
@@ -27,6 +27,9 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Pieces are normalised already; doing it again would change some.
+        self.of_pieces = Tokenizer.from_str(self.tokenizer.to_str())
+        self.of_pieces.normalizer = normalizers.Sequence([])
         self.ends = np.array([label.endswith(WORD_END) for label in vocabulary(path).labels])
         self.given = {"": b""} | {p: np.int32(t).tobytes() for p, t in vocabulary(path).special_pieces.items()}
         self.known = dict(self.given)
@@ -36,7 +39,7 @@ class LibraryEncoder:
             self.known = dict(self.given)
         new = [p for p in pieces if p not in self.known]
         texts = [" ".join(new[k : k + TOGETHER]) for k in range(0, len(new), TOGETHER)]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = self.of_pieces.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.array([i for e in encoded for i in e.ids], np.int32)
         # Only the last token of a piece carries the word end.
         cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]

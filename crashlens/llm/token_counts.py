@@ -6,8 +6,8 @@ position in that overlap at which both encodings begin a word is a stable
 boundary: the left encoding shows that a word begins there in the whole text,
 and the right one, whatever it made of its cut-off start, reads on from there as
 the whole text does.  The counts are spliced at the first such boundary.  Where
-the overlap has none (one word longer than the overlap), it is widened until it
-has, or until the text ends.
+the overlap has none (one word longer than the overlap), both chunks are widened
+until it has, or until the text ends.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def _word_starts(tokenizer: Tokenizer, text: str, base: int) -> tuple[np.ndarray
 
 
 def count_in_chunks(text: str, tokenizer: Tokenizer, chunk_chars: int, overlap: int) -> int:
-    """The number of tokens of ``text``, never encoding much more than a chunk at once."""
+    """The number of tokens of ``text``, never encoding much more than a chunk or a few times its longest word at once."""
 
     @functools.lru_cache(maxsize=2)
     def encoded(begin: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -57,7 +57,7 @@ def count_in_chunks(text: str, tokenizer: Tokenizer, chunk_chars: int, overlap:
             skipped = int(before[np.searchsorted(places, spliced)]) if spliced else 0
             if next_begin + wide >= len(text):
                 return total + count - skipped
-            others = encoded(next_begin, next_begin + chunk_chars + overlap)[0]
+            others = encoded(next_begin, next_begin + chunk_chars + wide)[0]
             both = np.intersect1d(places, others, assume_unique=True)
             proven = both[both < next_begin + wide - GUARD].tolist()
             common = [c for c in proven if not unicodedata.combining(text[c])]

@@ -11,15 +11,16 @@ from __future__ import annotations
 import functools
 import json
 import os
-import unicodedata
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from crashlens.llm.batches import offsets_of, runs, split_words, sums_by_run
+from crashlens.llm.patterns import EVERY_CHARACTER, as_ranges, spelled_out
 
 WORD_END = "</w>"
 
@@ -58,27 +59,50 @@ class Vocabulary:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         # Between words stands a line feed, and a special token is written as its number
         # between tabs: words hold neither character.
-        self._pieces = regex.compile(r"\n|\t\d+\t|" + split.replace(r"\s", r"\p{White_Space}"))
-        self._special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self._special_number = {s: k for k, s in enumerate(self.special)}
-        self.special_pieces = {f"\t{k}\t": self.special[s] for s, k in self._special_number.items()}
+        self._pieces = re.compile(r"\n|\t\d+\t|" + spelled_out(split, _members))
+        self._special_strings = {s: f"\t{k}\t" for k, s in enumerate(self.special)}
+        self.special_pieces = {number: self.special[s] for s, number in self._special_strings.items()}
 
     def pieces(self, words: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Pre-split ``words``: the distinct pieces, each word's pieces as indices into them, and their counts."""
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
-        if "<" in text:
-            text = self._special.sub(lambda m: f"\t{self._special_number[m[0]]}\t", text)
-        # str.lower() writes a capital sigma at a word's end differently.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        found = pa.array(self._pieces.findall(text), pa.string()).dictionary_encode()
-        distinct, codes = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
-        between = -1
-        if len(words) > 1:
-            between = distinct.index("\n")
-            distinct[between] = ""
-        breaks = codes == between
-        counts = np.bincount(np.cumsum(breaks)[~breaks], minlength=len(words))
-        return distinct, codes[~breaks], counts
+        for special, number in self._special_strings.items():
+            words = pc.replace_substring(words, special, number)
+        return cut_words(lowered(words), self._pieces)
+
+
+@functools.cache
+def _members(character_class: str) -> str:
+    """The characters that the ``tokenizers`` library counts to a class, as ranges."""
+    split = pre_tokenizers.Split(Regex(f"{character_class}+"), "removed", invert=True)
+    return as_ranges("".join(found for found, _ in split.pre_tokenize_str(EVERY_CHARACTER)))
+
+
+def lowered(words: pa.Array) -> pa.Array:
+    """``words`` composed (NFC) and in lower case, as the ``tokenizers`` library does it."""
+    plain = pc.string_is_ascii(words)
+    others = words.filter(pc.invert(plain))
+    if not len(others):
+        return pc.ascii_lower(words)
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(others)], others), "\n")[0].as_py()
+    changed = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)
+    return pc.replace_with_mask(pc.ascii_lower(words), pc.invert(plain), pa.array(changed.split("\n"), pa.string()))
+
+
+def cut_words(words: pa.Array, pieces: re.Pattern) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct ``pieces`` of words, each word's as indices into them, and their counts.
+
+    The pattern must also find single line feeds.
+    """
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
+    found = pa.array(pieces.findall(text), pa.string()).dictionary_encode()
+    distinct, codes = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+    between = -1
+    if len(words) > 1:
+        between = distinct.index("\n")
+        distinct[between] = ""
+    breaks = codes == between
+    counts = np.bincount(np.cumsum(breaks)[~breaks], minlength=len(words))
+    return distinct, codes[~breaks], counts
 
 
 @functools.lru_cache(maxsize=2)
@@ -108,6 +132,8 @@ class Trie:
         order = sorted(range(len(children)), key=lambda k: (not children[k], k))
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
+        #: No entry is longer, in bytes.
+        self.depth = max(map(len, entries.ids))
         self.branching = sum(map(bool, children))
         self.child = np.zeros((self.branching, 256), np.int32)
         for row, node in enumerate(order[: self.branching]):

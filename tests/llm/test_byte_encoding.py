@@ -7,10 +7,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from crashlens.llm import byte_encoding as be
+from crashlens.llm.patterns import EVERY_CHARACTER
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +47,9 @@ def test_ids_and_bytes_equal_those_of_the_library_when_texts_are_cut(spark, libr
 
 def test_every_character_is_split_as_the_library_does(library):
     encoder = be.byte_encoder(be.default_ranks())
-    codes = [*range(0xD800), *range(0xE000, 0x110000)]
-    for part in itertools.batched(codes, 50_000):
-        text = "".join(f"a{chr(c)}1 {chr(c)}" for c in part)
-        ids, _ = encoder.encode(be.pa.array([text]))
+    for part in itertools.batched(EVERY_CHARACTER + "\U00050000\U0010fffd", 20_000):
+        text = "".join(f"a{c}1 {c}" for c in part)
+        ids, _ = encoder.encode(pa.array([text]))
         assert ids.tolist() == library.encode_ordinary(text)
 
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from crashlens.llm import queries, token_records
-from crashlens.llm.merge_automaton import encode_documents
+from crashlens.llm.library_encoder import library_encoder
+from crashlens.llm.merge_automaton import automaton, encode_documents, encode_pieces
+from crashlens.llm.patterns import EVERY_CHARACTER
 from crashlens.llm.token_counts import count_in_chunks, count_tokens
 from crashlens.llm.token_records import frame, unframe, write_token_records
-from crashlens.llm.vocabulary import default_vocabulary
+from crashlens.llm.vocabulary import default_vocabulary, encode_texts
 
 
 def odd_texts() -> list[str | None]:
@@ -51,6 +56,30 @@ def test_the_automaton_encodes_and_decodes_as_the_library(docs, library):
         assert got[k].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does(library):
+    path = default_vocabulary()
+    by_automaton = functools.partial(encode_pieces, path=path, machine=automaton(path))
+    for codes in itertools.batched(map(ord, EVERY_CHARACTER + "\U00050000\U0010fffd"), 20_000):
+        # Inside a word, alone, and before marks that normalising reorders.
+        text = " ".join(f"a{chr(c)}b {chr(c)} {chr(c)}\u0327" for c in codes)
+        expected = library.encode(text, add_special_tokens=False).ids
+        for encode in (library_encoder(path), by_automaton):
+            assert encode_texts(pa.array([text]), path, encode)[0].tolist() == expected
+
+
+def test_a_long_word_does_not_make_the_whole_text_one_chunk(library):
+    class Watched:
+        longest = 0
+
+        def encode(self, text, add_special_tokens):
+            self.longest = max(self.longest, len(text))
+            return library.encode(text, add_special_tokens=add_special_tokens)
+
+    text, watched = "ab" * 10_000 + " and so on" * 10_000, Watched()
+    assert count_in_chunks(text, watched, 6_000, 200) == len(library.encode(text, add_special_tokens=False).ids)
+    assert watched.longest < 40_000
+
+
 def test_counts_agree_with_the_library_when_texts_are_chunked(docs, library):
     got = {r.doc_id: r for r in count_tokens(docs, chunk_chars=90, overlap=40).collect()}
     for k, text in enumerate(odd_texts()):
