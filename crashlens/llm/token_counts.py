@@ -50,7 +50,7 @@ def count_in_chunks(text: str, tokenizer: Tokenizer, chunk_chars: int, overlap:
 
     total = begin = spliced = 0
     while True:
-        next_begin, wide = begin + chunk_chars, overlap
+        next_begin, wide = max(begin + chunk_chars, spliced), overlap
         common: list[int] = []
         while not common:
             places, before, count = encoded(begin, next_begin + wide)
