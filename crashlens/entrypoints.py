@@ -425,9 +425,10 @@ def add_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the ten reports, rendered without writing anything."""
+    """Every line of the ten reports, rendered without writing the reports."""
     t = _tables(spark, data_dir)
-    return reports.all_report_lines(spark, {name: t[name] for name in ("units", "primary_person", "charges", "damages")})
+    used = {name: t[name] for name in reports.REPORT_TABLES}
+    return reports.all_report_lines(spark, used, _output(spark, "report_lines_work", data_dir))
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:

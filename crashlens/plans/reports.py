@@ -2,10 +2,11 @@
 
 Every analysis result becomes numbered report lines ``(report, line_no,
 line)``: the heading first where the report has one, then one line per result
-row in rank order (body style order for the ethnicity report).  All ten
-reports are computed as concurrent Spark jobs that write their lines to the
-shared work folder (cutting the lineage), and each text report is then
-written from that small table.
+row in rank order (body style order for the ethnicity report).  The analyses
+share tables that read each source once
+(:mod:`crashlens.plans.shared_analyses`).  All ten reports are computed as
+concurrent Spark jobs that write their lines to the shared work folder (cutting
+the lineage), and each text report is then written from that small table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.rendering import render_line
 from crashlens.plans import crash_analyses as crash
+from crashlens.plans.shared_analyses import all_analyses
 from crashlens.sources.sinks import shared_work_dir
 from crashlens.sources.tables import load_configured_tables
 
@@ -52,39 +54,6 @@ REPORT_FORMATS = (
 # Logical tables the ten analyses read.
 REPORT_TABLES = ("primary_person", "units", "charges", "damages")
 
-# Columns the ten analyses read from each table; CSV input is staged with these only.
-REPORT_COLUMNS = {
-    "units": (
-        "CRASH_ID", "UNIT_DESC_ID", "VEH_HNR_FL", "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID",
-        "VEH_BODY_STYL_ID", "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID",
-        "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "DEATH_CNT",
-    ),
-    "primary_person": (
-        "CRASH_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_AIRBAG_ID", "TOT_INJRY_CNT", "DEATH_CNT",
-        "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_LIC_CLS_ID", "DRVR_ZIP",
-    ),
-    "charges": ("CRASH_ID", "CHARGE"),
-    "damages": ("CRASH_ID", "DAMAGED_PROPERTY"),
-}
-
-
-def analysis_results(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten analysis results keyed by report name."""
-    u, p, c, d = tables["units"], tables["primary_person"], tables["charges"], tables["damages"]
-    return {
-        "analytics_1": crash.high_fatality_crashes(u, p),
-        "analytics_2": crash.motor_vehicle_units(u),
-        "analytics_3": crash.top_makes_fatal_no_airbag(u, p),
-        "analytics_4": crash.hit_and_run_licensed_makes(u, p),
-        "analytics_5": crash.top_state_non_female(p),
-        "analytics_6": crash.makes_by_casualties(u, p),
-        "analytics_7": crash.top_ethnicity_by_body_style(u, p),
-        "analytics_8": crash.top_zips_alcohol(u, p),
-        "analytics_9": crash.insured_severe_damage_crashes(u, d),
-        "analytics_10": crash.top_makes_speeding(c, p, u),
-    }
-
-
 def report_lines(spark: SparkSession, fmt: ReportFormat, result: DataFrame) -> DataFrame:
     """Numbered lines of one report.  Results are at most a few dozen rows."""
     offset = 1 if fmt.heading is not None else 0
@@ -105,22 +74,15 @@ def report_lines(spark: SparkSession, fmt: ReportFormat, result: DataFrame) -> D
     return heading.unionByName(body)
 
 
-def all_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every line of the ten reports as ``(report, line_no, line)``."""
-    results = analysis_results(tables)
+def all_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame], work: str) -> DataFrame:
+    """Every line of the ten reports as ``(report, line_no, line)``; ``work`` is a folder for shared tables."""
     out = None
-    for fmt in REPORT_FORMATS:
-        lines = report_lines(spark, fmt, results[fmt.name])
+    for fmt, result in zip(REPORT_FORMATS, all_analyses(tables, work), strict=True):
+        lines = report_lines(spark, fmt, result)
         out = lines if out is None else out.unionByName(lines)
     return out
 
 
-def _needs_staging(files: Mapping[str, str], fmt: str | None) -> bool:
-    if fmt:
-        return fmt.lower() == "csv"
-    return any(name.lower().endswith((".csv", ".csv.gz")) for name in files.values())
-
-
 def _write_report(lines: DataFrame, name: str, output_path: str) -> None:
     (
         lines.filter(F.col("report") == name)
@@ -155,9 +117,7 @@ def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = Non
 
     ``config`` holds ``input_path``, ``output_path`` and ``files`` (logical
     name -> file name), and optionally ``format`` and reader ``options``.
-    CSV inputs are parsed once into Parquet under the shared work folder,
-    keeping only the columns the analyses read, so the ten analyses scan
-    columnar data; Parquet inputs are read in place.
+    Each source table is read once.
     Each run recomputes everything from the inputs, so a rerun after a failed
     or stopped run rewrites every report.
     """
@@ -169,37 +129,28 @@ def run_reports(spark: SparkSession, config: Mapping, work_dir: str | None = Non
     tables = load_configured_tables(
         spark, config["input_path"], files, fmt=fmt, options=config.get("options"), register_views=False
     )
-    if _needs_staging(files, fmt):
-        staged = {}
-        for name, df in tables.items():
-            path = f"{work}/staged/{name}"
-            df.select(*[c for c in REPORT_COLUMNS[name] if c in df.columns]).write.mode(
-                "overwrite"
-            ).parquet(path)
-            staged[name] = spark.read.parquet(path)
-        tables = staged
     lines_path = f"{work}/lines"
-    write_report_lines(spark, tables, lines_path)
+    write_report_lines(spark, tables, lines_path, f"{work}/shared")
     lines = spark.read.parquet(lines_path).select("report", "line_no", "line")
     write_text_reports(lines, config["output_path"])
     return lines
 
 
-def write_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
+def write_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame], path: str, work: str) -> None:
     """Compute the ten reports as concurrent Spark jobs, each writing ``<path>/report=<name>``.
 
-    The analyses are independent, so submitting them together lets the
-    scheduler overlap their scans and shuffles; each job replaces its own
-    report's lines, which keeps reruns idempotent.
+    The tables that they share are written below ``work`` first.  Submitting the
+    reports together lets the scheduler overlap their stages; each job replaces
+    its own report's lines, which keeps reruns idempotent.
     """
-    results = analysis_results(tables)
 
-    def compute(fmt: ReportFormat) -> None:
-        lines = report_lines(spark, fmt, results[fmt.name]).drop("report")
+    def compute(fmt: ReportFormat, result: DataFrame) -> None:
+        lines = report_lines(spark, fmt, result).drop("report")
         lines.coalesce(1).write.mode("overwrite").parquet(f"{path}/report={fmt.name}")
 
+    results = all_analyses(tables, work)
     with ThreadPoolExecutor(max_workers=len(REPORT_FORMATS)) as pool:
-        for future in [pool.submit(compute, fmt) for fmt in REPORT_FORMATS]:
+        for future in [pool.submit(compute, *one) for one in zip(REPORT_FORMATS, results, strict=True)]:
             future.result()
 
 

@@ -49,7 +49,7 @@ def test_reports_of_empty_tables(spark, scratch_dir):
         for logical in reports.REPORT_TABLES
     }
     path = os.path.join(scratch_dir, "lines")
-    reports.write_report_lines(spark, empty, path)
+    reports.write_report_lines(spark, empty, path, os.path.join(scratch_dir, "work"))
     lines = spark.read.parquet(path).select("report", "line_no", "line").orderBy("report", "line_no").collect()
     got = {(r["report"], r["line_no"]): r["line"] for r in lines}
     assert got[("analytics_1", 1)] == "Number of crashes with more than 2 males killed: 0"
@@ -59,10 +59,34 @@ def test_reports_of_empty_tables(spark, scratch_dir):
     assert len(got) == 4 + 5  # four scalar lines, five headings
 
 
-def test_an_analysis_run_alone_leaves_its_report(spark, odd):
+def test_every_source_row_is_read_once(spark, odd, scratch_dir):
+    loaded = tables.crash_tables(spark, odd)
+    read = {name: spark.sparkContext.accumulator(0) for name in reports.REPORT_TABLES}
+
+    def watched(name):
+        def count(batches):
+            for batch in batches:
+                read[name].add(batch.num_rows)
+                yield batch
+
+        return loaded[name].mapInArrow(count, loaded[name].schema)
+
+    reports.write_report_lines(
+        spark, {name: watched(name) for name in read}, os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "work")
+    )
+    assert {name: rows.value for name, rows in read.items()} == {name: loaded[name].count() for name in read}
+
+
+def test_report_plans_run_no_python(spark, odd, scratch_dir):
+    plan = reports.all_report_lines(spark, tables.crash_tables(spark, odd), scratch_dir)._jdf.queryExecution().executedPlan()
+    for marker in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
+        assert marker not in plan.toString()
+
+
+def test_an_analysis_run_alone_leaves_its_report(spark, odd, scratch_dir):
     for k, name in enumerate(["high_fatality_crashes", "motor_vehicle_units", "top_makes_fatal_no_airbag"], 1):
         getattr(ep, name)(spark, odd)
         written = reports.read_text_reports(spark, ep._output(spark, "reports", odd)).where(f"report = 'analytics_{k}'")
         loaded = dict(tables.crash_tables(spark, odd).items())
-        expected = reports.all_report_lines(spark, loaded).where(f"report = 'analytics_{k}'")
+        expected = reports.all_report_lines(spark, loaded, scratch_dir).where(f"report = 'analytics_{k}'")
         assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
