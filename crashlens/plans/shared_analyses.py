@@ -1,8 +1,8 @@
 """The ten crash analyses answered together, from tables that they share.
 
-Run alone, each analysis reads and groups the source tables for itself.  Here
-each source table is read once: units and persons are folded to counts per
-crash and label and stored, and everything else is computed from those.  The
+Run alone, each analysis reads the source tables for itself.  Here each source
+table is read once: of units and persons, a few labels and the conditions that
+the analyses ask for are stored, and everything else is computed from those.  The
 four analyses that rank or count vehicle makes share one join of units to
 persons and one small table of makes.
 
@@ -22,34 +22,36 @@ from crashlens.operators.ranking import rank_slice, top_k, top_one_per_group
 from crashlens.operators.relational import CRASH, count_rows, keys_in_both
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.count_if(F.coalesce(condition, F.lit(False)))
+def _holds(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False)).cast("long")
 
 
-def units_by_crash(units: DataFrame) -> DataFrame:
-    """Unit rows per crash, make, body style, colour and plate state, with the counts that the analyses need."""
-    return units.groupBy(CRASH, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID").agg(
-        F.count("*").alias("units"),
-        _rows_where(F.col("UNIT_DESC_ID").contains("MOTOR VEHICLE")).alias("motor_vehicles"),
-        _rows_where(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run"),
-        _rows_where(F.col("DEATH_CNT") > 2).alias("deadly"),
-        _rows_where(P.mentions_alcohol()).alias("alcohol"),
-        _rows_where(P.is_insured() & P.is_severe_by_text()).alias("insured_severe"),
+def unit_facts(units: DataFrame) -> DataFrame:
+    """Every unit row as its crash, four labels, and a 1 for each condition that holds."""
+    return units.select(
+        *[CRASH, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"],
+        F.lit(1).cast("long").alias("units"),
+        _holds(F.col("UNIT_DESC_ID").contains("MOTOR VEHICLE")).alias("motor_vehicles"),
+        _holds(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run"),
+        _holds(F.col("DEATH_CNT") > 2).alias("deadly"),
+        _holds(P.mentions_alcohol()).alias("alcohol"),
+        _holds(P.is_insured() & P.is_severe_by_text()).alias("insured_severe"),
     )
 
 
-def persons_by_crash(persons: DataFrame) -> DataFrame:
-    """Person rows per crash, ethnicity, postal code and licence state, with the counts that the analyses need."""
-    fatal = (F.col("DEATH_CNT") > 0) & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
-    return persons.groupBy(CRASH, "PRSN_ETHNICITY_ID", "DRVR_ZIP", "DRVR_LIC_STATE_ID").agg(
-        F.count("*").alias("persons"),
-        _rows_where(F.col("PRSN_GNDR_ID") == "MALE").alias("males"),
-        _rows_where(F.col("PRSN_GNDR_ID") != "FEMALE").alias("non_females"),
-        _rows_where(fatal).alias("fatal_no_airbag"),
-        _rows_where(P.is_licensed()).alias("licensed"),
-        _rows_where(P.is_licensed() & P.has_valid_licence_class()).alias("validly_licensed"),
-        *[F.sum(c).alias(name) for c, name in (("TOT_INJRY_CNT", "injuries"), ("DEATH_CNT", "deaths"))],
-        *[F.count(c).alias(name) for c, name in (("TOT_INJRY_CNT", "with_injuries"), ("DEATH_CNT", "with_deaths"))],
+def person_facts(persons: DataFrame) -> DataFrame:
+    """Every person row as its crash, three labels, casualties, and a 1 for each condition that holds."""
+    gender, injuries, deaths = F.col("PRSN_GNDR_ID"), F.col("TOT_INJRY_CNT"), F.col("DEATH_CNT")
+    return persons.select(
+        *[CRASH, "PRSN_ETHNICITY_ID", "DRVR_ZIP", "DRVR_LIC_STATE_ID"],
+        F.lit(1).cast("long").alias("persons"),
+        _holds(gender == "MALE").alias("males"),
+        _holds(gender != "FEMALE").alias("non_females"),
+        _holds((deaths > 0) & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")).alias("fatal_no_airbag"),
+        _holds(P.is_licensed()).alias("licensed"),
+        _holds(P.is_licensed() & P.has_valid_licence_class()).alias("validly_licensed"),
+        *[injuries.cast("long").alias("injuries"), _holds(injuries.isNotNull()).alias("with_injuries")],
+        *[deaths.cast("long").alias("deaths"), _holds(deaths.isNotNull()).alias("with_deaths")],
     )
 
 
@@ -104,11 +106,11 @@ def all_analyses(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     with ThreadPoolExecutor(2) as pool:
-        folded = [
-            pool.submit(stored, units_by_crash(tables["units"]), "units_by_crash"),
-            pool.submit(stored, persons_by_crash(tables["primary_person"]), "persons_by_crash"),
+        facts = [
+            pool.submit(stored, unit_facts(tables["units"]), "unit_facts"),
+            pool.submit(stored, person_facts(tables["primary_person"]), "person_facts"),
         ]
-        units, persons = (job.result() for job in folded)
+        units, persons = (job.result() for job in facts)
     of_make = stored(makes(units, persons, tables["charges"]), "makes")
     states = persons.where("non_females > 0").groupBy(F.col("DRVR_LIC_STATE_ID").alias("state"))
     styles = _pairs(units, ["VEH_BODY_STYL_ID"], "units", persons, ["PRSN_ETHNICITY_ID"], "persons")
