@@ -12,7 +12,7 @@ the lineage), and each text report is then written from that small table.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from string import Formatter
@@ -78,7 +78,7 @@ def all_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame], work:
     """Every line of the ten reports as ``(report, line_no, line)``; ``work`` is a folder for shared tables."""
     out = None
     for fmt, result in zip(REPORT_FORMATS, all_analyses(tables, work), strict=True):
-        lines = report_lines(spark, fmt, result)
+        lines = report_lines(spark, fmt, result())
         out = lines if out is None else out.unionByName(lines)
     return out
 
@@ -144,8 +144,8 @@ def write_report_lines(spark: SparkSession, tables: Mapping[str, DataFrame], pat
     its own report's lines, which keeps reruns idempotent.
     """
 
-    def compute(fmt: ReportFormat, result: DataFrame) -> None:
-        lines = report_lines(spark, fmt, result).drop("report")
+    def compute(fmt: ReportFormat, result: Callable[[], DataFrame]) -> None:
+        lines = report_lines(spark, fmt, result()).drop("report")
         lines.coalesce(1).write.mode("overwrite").parquet(f"{path}/report={fmt.name}")
 
     results = all_analyses(tables, work)

@@ -11,7 +11,7 @@ Results equal those of :mod:`crashlens.plans.crash_analyses`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
@@ -97,41 +97,45 @@ def _pairs(left: DataFrame, left_key: list[str], left_n: str, right: DataFrame,
     return sides[0].join(sides[1], CRASH).groupBy(*left_key, *right_key).agg(F.sum(F.expr("n_left * n_right")).alias("n"))
 
 
-def all_analyses(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
-    """The results of the ten analyses in report order; the shared tables are written below ``folder``."""
+def all_analyses(tables: Mapping[str, DataFrame], folder: str) -> list[Callable[[], DataFrame]]:
+    """Functions that give the results of the ten analyses, in report order.
+
+    The shared tables are written below ``folder``, that of makes while the
+    analyses that don't need it may already run.
+    """
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    with ThreadPoolExecutor(2) as pool:
-        facts = [
-            pool.submit(stored, unit_facts(tables["units"]), "unit_facts"),
-            pool.submit(stored, person_facts(tables["primary_person"]), "person_facts"),
-        ]
-        units, persons = (job.result() for job in facts)
-    of_make = stored(makes(units, persons, tables["charges"]), "makes")
+    pool = ThreadPoolExecutor(2)
+    facts = [
+        pool.submit(stored, unit_facts(tables["units"]), "unit_facts"),
+        pool.submit(stored, person_facts(tables["primary_person"]), "person_facts"),
+    ]
+    units, persons = (job.result() for job in facts)
+    of_make = pool.submit(stored, makes(units, persons, tables["charges"]), "makes").result
+    pool.shutdown(wait=False)
     states = persons.where("non_females > 0").groupBy(F.col("DRVR_LIC_STATE_ID").alias("state"))
     styles = _pairs(units, ["VEH_BODY_STYL_ID"], "units", persons, ["PRSN_ETHNICITY_ID"], "persons")
+    undamaged = tables["damages"].where(P.is_no_property_record())
     zips = _pairs(persons.where("DRVR_ZIP is not null"), ["DRVR_ZIP"], "persons", units, [], "alcohol")
 
     def ranked(where: str, measure: str, name: str) -> DataFrame:
-        return top_k(of_make.where(where).select("make", F.col(measure).alias(name)), name, "make", 5)
+        return top_k(of_make().where(where).select("make", F.col(measure).alias(name)), name, "make", 5)
 
     return [
-        count_rows(keys_in_both(persons.where("males > 0"), units.where("deadly > 0")), "crash_count"),
-        units.agg(F.coalesce(F.sum("motor_vehicles"), F.lit(0)).alias("unit_count")),
-        ranked("make is not null and fatal_pairs > 0", "fatal_pairs", "pair_count"),
-        count_rows(of_make.where("hit_and_run_pairs > 0"), "make_count"),
-        top_k(states.agg(F.sum("non_females").alias("person_count")), "person_count", "state", 1),
-        rank_slice(of_make.select("make", "casualties"), "casualties", "make", 3, 5),
-        top_one_per_group(styles, "VEH_BODY_STYL_ID", "n", "PRSN_ETHNICITY_ID").select(
+        lambda: count_rows(keys_in_both(persons.where("males > 0"), units.where("deadly > 0")), "crash_count"),
+        lambda: units.agg(F.coalesce(F.sum("motor_vehicles"), F.lit(0)).alias("unit_count")),
+        lambda: ranked("make is not null and fatal_pairs > 0", "fatal_pairs", "pair_count"),
+        lambda: count_rows(of_make().where("hit_and_run_pairs > 0"), "make_count"),
+        lambda: top_k(states.agg(F.sum("non_females").alias("person_count")), "person_count", "state", 1),
+        lambda: rank_slice(of_make().select("make", "casualties"), "casualties", "make", 3, 5),
+        lambda: top_one_per_group(styles, "VEH_BODY_STYL_ID", "n", "PRSN_ETHNICITY_ID").select(
             F.col("VEH_BODY_STYL_ID").alias("body_style"), F.col("PRSN_ETHNICITY_ID").alias("ethnicity")
         ),
-        top_k(zips.select(F.col("DRVR_ZIP").alias("zip"), F.col("n").alias("pair_count")), "pair_count", "zip", 5),
-        count_rows(
-            keys_in_both(units.where("insured_severe > 0"), tables["damages"].where(P.is_no_property_record())), "crash_count"
-        ),
-        ranked("triples > 0", "triples", "triple_count"),
+        lambda: top_k(zips.select(F.col("DRVR_ZIP").alias("zip"), F.col("n").alias("pair_count")), "pair_count", "zip", 5),
+        lambda: count_rows(keys_in_both(units.where("insured_severe > 0"), undamaged), "crash_count"),
+        lambda: ranked("triples > 0", "triples", "triple_count"),
     ]
