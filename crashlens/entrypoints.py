@@ -23,7 +23,7 @@ from crashlens.models import fatality
 from crashlens.plans import building_blocks as blocks
 from crashlens.plans import crash_analyses as crash
 from crashlens.plans import crash_patterns as patterns
-from crashlens.plans import quality, record_checks, reports
+from crashlens.plans import clean_store, quality, record_checks, reports
 from crashlens.plans import safety_profiles as safety
 from crashlens.plans import unit_analyses as unit
 from crashlens.sources.sinks import shared_work_dir, write_table
@@ -496,3 +496,8 @@ def inconsistent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def unqualified_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return record_checks.unqualified_drivers(t["units"], t["primary_person"], t["endorsements"], t["charges"])
+
+
+def build_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a clean copy of the six tables in the shared work folder and count what was changed."""
+    return clean_store.build_clean_store(spark, _tables(spark, data_dir), _output(spark, "clean_store", data_dir))
