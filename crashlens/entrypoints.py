@@ -26,6 +26,7 @@ from crashlens.plans import crash_patterns as patterns
 from crashlens.plans import clean_store, quality, record_checks, reports
 from crashlens.plans import safety_profiles as safety
 from crashlens.plans import unit_analyses as unit
+from crashlens.plans import vehicles
 from crashlens.sources.sinks import shared_work_dir, write_table
 from crashlens.sources.tables import CrashTables, crash_tables, loaded_row_counts, parquet_folder_config
 from crashlens.sources.tables import load_configured_tables as tables_from_config
@@ -501,3 +502,16 @@ def unqualified_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a clean copy of the six tables in the shared work folder and count what was changed."""
     return clean_store.build_clean_store(spark, _tables(spark, data_dir), _output(spark, "clean_store", data_dir))
+
+
+def repeat_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.repeat_vehicles(_tables(spark, data_dir)["units"])
+
+
+def casualty_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.casualty_cube(_tables(spark, data_dir)["units"])
+
+
+def airbag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return vehicles.airbag_effect(t["units"], t["primary_person"])
