@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: Arrow batches of texts, and work tables.
+"""Helpers shared by the operators: Arrow batches of texts.
 
 The operators that run Python receive Arrow record batches from Spark and work
 on whole columns with Arrow kernels and numpy, so no Python runs per word.
@@ -7,33 +7,11 @@ on whole columns with Arrow kernels and numpy, so no Python runs per word.
 from __future__ import annotations
 
 import itertools
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-
-from crashlens.sources.sinks import shared_work_dir
-
-
-def work_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the folder the cluster shares."""
-    return f"{shared_work_dir(spark)}/crashlens/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
-
-    Cuts the lineage: a lost executor costs a re-read of the table instead of
-    the work that made it, and Spark knows the table's true size when it later
-    chooses between a broadcast and a shuffled join.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -28,8 +28,9 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, runs, sliced, sums_by_run, written
+from crashlens.llm.batches import offsets_of, runs, sliced, sums_by_run
 from crashlens.llm.patterns import EVERY_CHARACTER, as_ranges, spelled_out
+from crashlens.sources.sinks import written
 
 #: The split pattern of the vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -27,8 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, runs, sliced, split_words, written
+from crashlens.llm.batches import offsets_of, runs, sliced, split_words
 from crashlens.llm.vocabulary import word_codes
+from crashlens.sources.sinks import written
 
 BLOCK_PASSAGES, RANK, EXTRA_DIMENSIONS, POWER_STEPS = 10_000, 128, 10, 2
 #: A window's least cosine with a passage.
@@ -251,14 +252,17 @@ def find_benchmark_passages(
     passage's words found in order) and ``answer_found`` of each pair; clean
     documents have no row.  ``answer`` names a column of ``benchmark`` with the
     answer that must be there too.  Passages and texts that are null or have no
-    words match nothing; repeated rows count once.
+    words match nothing; repeated rows count once.  If ``key`` and ``item`` are
+    named alike, the second is returned as ``benchmark_<item>``.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     given = F.lit(None).cast("string") if answer is None else F.col(answer)
     items = benchmark.select(F.col(item).alias("item"), F.col("text"), given.alias("answer")).where("text is not null")
     kinds = {c: t.dataType.simpleString() for c, t in (("key", rows.schema["key"]), ("item", items.schema["item"]))}
     schema = f"key {kinds['key']}, item {kinds['item']}, cosine double, common double, answer_found double"
-    n_docs, blocks = rows.count(), -(-items.count() // BLOCK_PASSAGES)
+    n_docs = rows.count()
+    # Nothing to search means no weights either.
+    blocks = -(-items.count() // BLOCK_PASSAGES) if n_docs else 0
 
     def search(batches: Iterator[pa.RecordBatch], shared: object) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -273,7 +277,9 @@ def find_benchmark_passages(
             shared = docs.sparkSession.sparkContext.broadcast(index)
             found = found.unionByName(rows.mapInArrow(functools.partial(search, shared=shared), schema))
     best = [F.max(c).alias(c) for c in ("cosine", "common", "answer_found")]
-    return found.groupBy("key", "item").agg(*best).withColumnsRenamed({"key": key, "item": item})
+    return found.groupBy("key", "item").agg(*best).withColumnsRenamed(
+        {"key": key, "item": item if item != key else f"benchmark_{item}"}
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **names: str) -> DataFrame:

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, sliced, split_words, written
+from crashlens.llm.batches import offsets_of, sliced, split_words
 from crashlens.llm.vocabulary import word_codes
+from crashlens.sources.sinks import written
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Hosts with a higher shrunk failure rate are rejected.

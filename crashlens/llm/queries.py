@@ -22,7 +22,7 @@ from crashlens.llm.repeated_passages import remove_repeats
 from crashlens.llm.simhash import near_duplicates
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.token_records import write_token_records
-from crashlens.llm.web_archive import read_archives, write_archives
+from crashlens.llm.web_archive import PAGE, read_archives, write_archives
 
 #: Texts with more tokens than this don't fit one training sequence.
 SEQUENCE_TOKENS = 2048
@@ -47,7 +47,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page written to WARC archives and read back, equal payloads stored once."""
     archives = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"))
     records = read_archives(archives, payloads=False)
-    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+    page = lambda column: F.replace(column, F.lit(PAGE), F.lit("")).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.replace("payload_digest", F.lit("sha256:"), F.lit("")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
 
 
 def is_held_out() -> Column:
@@ -92,9 +99,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
-def encoded_digests(docs: DataFrame) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text of every document."""
-    return encode_documents(docs).select(
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by the merge automaton and decoded again, as digests."""
+    return encode_documents(documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -102,11 +109,6 @@ def encoded_digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded by the merge automaton and decoded again, as digests."""
-    return encoded_digests(documents(spark, data_dir))
-
-
 def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids written to record files and read back: place, length and checksum."""
     records = write_token_records(documents(spark, data_dir), END_OF_DOCUMENT)

@@ -193,9 +193,9 @@ def _without_ranges(texts: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.n
     return counts, counts - np.diff(left), pc.binary_join(lists, " ")
 
 
-def _ranges_by_key(docs: DataFrame, text: str, key: str) -> DataFrame:
+def _ranges_by_key(docs: DataFrame, text: str, key: str, name: str = "_ranges") -> DataFrame:
     found = repeated_ranges(docs, text, key).groupBy("key")
-    return found.agg(F.collect_list(F.struct("begin", "stop")).alias("_ranges")).withColumnRenamed("key", key)
+    return found.agg(F.collect_list(F.struct("begin", "stop")).alias(name)).withColumnRenamed("key", key)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -221,12 +221,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 def replace_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with all columns, the texts that repeat earlier passages cut as by :func:`remove_repeats`."""
     columns = docs.columns
+    # Longer than any other name, so new.
+    ranges = "_" * max(map(len, columns)) + "ranges"
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text):
-            _, removed, kept = _without_ranges(batch.column(text), batch.column("_ranges"))
+            _, removed, kept = _without_ranges(batch.column(text), batch.column(ranges))
             cut = pc.if_else(pa.array(removed > 0), kept, batch.column(text))
             yield pa.RecordBatch.from_arrays([cut if c == text else batch.column(c) for c in columns], columns)
 
-    joined = docs.join(_ranges_by_key(docs, text, key), key, "left").select(*columns, "_ranges")
+    joined = docs.join(_ranges_by_key(docs, text, key, ranges), key, "left").select(*columns, ranges)
     return joined.mapInArrow(replace, docs.schema)

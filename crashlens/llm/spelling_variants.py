@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, written
+from crashlens.llm.batches import offsets_of
+from crashlens.sources.sinks import written
 
 #: Letters of the scripts of western Europe.
 LETTERS = "A-Za-zÀ-ÿ"

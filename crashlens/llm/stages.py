@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import drop_contaminated
 from crashlens.llm.language import keep_identified
-from crashlens.llm.queries import encoded_digests, language_model
+from crashlens.llm.merge_automaton import encode_documents
+from crashlens.llm.queries import language_model
 from crashlens.llm.repeated_passages import replace_repeated
 from crashlens.llm.simhash import keep_one_of_each
 
@@ -38,5 +39,7 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token count of every document, with digests of its ids and of what they decode to."""
-    return encoded_digests(docs)
+    """The token ids of every document, their number, and a digest of what they decode to."""
+    return encode_documents(docs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -31,9 +31,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, sliced, work_path, written
+from crashlens.llm.batches import offsets_of, sliced
 from crashlens.llm.library_encoder import library_encoder
 from crashlens.llm.vocabulary import default_vocabulary, encode_texts, vocabulary
+from crashlens.sources.sinks import work_path, written
 
 #: A new file, and a new block of the index, begins after so many bytes.
 BLOCK_BYTES = 16 << 20

@@ -6,8 +6,11 @@ and takes a place for a record's start only if a WARC header can be decoded from
 there.  It owns the records that start inside its range and reads the last one
 to its end, wherever that is.
 
-Equal payloads are stored once: the record with the smallest id is the response,
-the others are revisits that refer to it.
+The reader takes archives of other programs too, as long as each record is a
+member, which is the usual form.
+
+When writing, equal payloads are stored once: the record with the smallest id is
+the response, the others are revisits that refer to it.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import sliced, work_path, written
+from crashlens.llm.batches import sliced
+from crashlens.sources.sinks import work_path, written
 
 #: Smaller payloads are always stored.
 LEAST_SHARED_BYTES = 100
@@ -32,7 +36,13 @@ MAGIC = b"\x1f\x8b\x08"
 #: Enough of a gzip member to decode the first bytes of its content.
 HEAD_BYTES = 1024
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = "id long, uri string, record_type string, refers_to long, payload_bytes long, payload_digest string"
+#: Record ids that this module gives begin so.
+PAGE = "urn:page:"
+#: Records are handed on when their payloads reach this size.
+TOGETHER = 4 << 20
+RECORD = (
+    "record_id string, record_type string, date string, uri string, refers_to string, payload_bytes long, payload_digest string"
+)
 
 
 def warc_record(row: dict, date: str) -> bytes:
@@ -40,14 +50,14 @@ def warc_record(row: dict, date: str) -> bytes:
     payload = row["payload"].encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode()
-    fields = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{row['id']}>", "WARC-Date": date}
+    fields = {"WARC-Type": "response", "WARC-Record-ID": f"<{PAGE}{row['id']}>", "WARC-Date": date}
     if row["uri"] is not None:
         fields["WARC-Target-URI"] = "".join(f"%{ord(c):02X}" if c in "\r\n" else c for c in row["uri"])
     fields["WARC-Payload-Digest"] = f"sha256:{row['digest']}"
     if row["refers_to"] is None:
         block += payload
     else:
-        fields |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{row['refers_to']}>", "WARC-Profile": PROFILE}
+        fields |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<{PAGE}{row['refers_to']}>", "WARC-Profile": PROFILE}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items()) + "\r\n"
     packer = zlib.compressobj(4, zlib.DEFLATED, 31)
@@ -55,28 +65,44 @@ def warc_record(row: dict, date: str) -> bytes:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if line)
+    """Header fields by lower-case name; of a repeated one, the last."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
 
 
 def parse_record(data: bytes) -> dict:
-    """The columns of :data:`RECORD` and the ``payload`` (null for a revisit); raises ``ValueError`` if damaged."""
+    """The columns of :data:`RECORD` and the ``payload``.
+
+    The payload of a record that holds an HTTP message is what follows the
+    message's header, as it was sent; that of any other record is its whole
+    block.  A revisit has none (null), and the size that its HTTP header names,
+    if any.  Raises ``ValueError`` where a payload doesn't match its SHA-256;
+    digests of other kinds are handed on unchecked.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = _fields(head)
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
+    payload, size, kind = rest[: int(fields["content-length"])], None, fields["warc-type"]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = _fields(http).get("content-length")
+    digest = fields.get("warc-payload-digest")
+    name = fields["warc-record-id"].strip("<>")
+    if kind == "revisit":
+        size = int(size) if size and size.isdecimal() else None
+    else:
+        size = len(payload)
+        if digest and digest.startswith("sha256:") and digest != f"sha256:{hashlib.sha256(payload).hexdigest()}":
+            raise ValueError(f"the payload of {name} doesn't match its digest")
+    refers_to = fields.get("warc-refers-to")
     return {
-        "id": number("WARC-Record-ID"),
-        "uri": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"),
-        "payload_bytes": int(_fields(http)["Content-Length"]),
+        "record_id": name,
+        "record_type": kind,
+        "date": fields.get("warc-date"),
+        "uri": fields.get("warc-target-uri"),
+        "refers_to": refers_to and refers_to.strip("<>"),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": None if revisit else payload,
+        "payload": None if kind == "revisit" else payload,
     }
 
 
@@ -153,8 +179,15 @@ def read_archives(archives: DataFrame, payloads: bool = True, split_bytes: int =
         for row in (row for batch in batches for row in batch.to_pylist()):
             store, path = fs.FileSystem.from_uri(row["file"])
             with store.open_input_file(path) as file:
-                found = [parse_record(data) for data in members(file, row["begin"], row["begin"] + split_bytes)]
-            yield pa.RecordBatch.from_pylist(found, fields)
+                found, size = [], 0
+                for data in members(file, row["begin"], row["begin"] + split_bytes):
+                    record = parse_record(data)
+                    found.append(record if payloads else record | {"payload": None})
+                    size += len(data) if payloads else HEAD_BYTES
+                    if size >= TOGETHER:
+                        yield pa.RecordBatch.from_pylist(found, fields)
+                        found, size = [], 0
+                yield pa.RecordBatch.from_pylist(found, fields)
 
     # An explicit number keeps Spark from putting these few rows into one task.
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -116,3 +116,9 @@ def test_empty_tables(corpus):
     docs, items, _ = corpus
     assert dc.find_benchmark_passages(docs.where("false"), items).count() == 0
     assert dc.find_benchmark_passages(docs, items.where("false")).count() == 0
+
+
+def test_key_and_item_of_one_name(corpus):
+    docs, _, _ = corpus
+    found = dc.find_benchmark_passages(docs, docs.where("doc_id = 5"), item="doc_id")
+    assert found.columns[:2] == ["doc_id", "benchmark_doc_id"] and found.where("doc_id = benchmark_doc_id").count() == 1

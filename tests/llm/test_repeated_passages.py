@@ -53,3 +53,9 @@ def test_equal_hashes_of_different_windows(monkeypatch):
 
 def test_empty_table(spark):
     assert rp.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_column_is_kept_whatever_its_name(spark):
+    passage = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, passage, "x"), (2, f"a {passage}", "y")], "doc_id long, text string, _ranges string")
+    assert sorted(map(tuple, rp.replace_repeated(docs).collect())) == [(1, passage, "x"), (2, "a", "y")]
