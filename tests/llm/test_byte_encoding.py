@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import itertools
 import random
 
@@ -12,6 +13,7 @@ import pytest
 import tiktoken
 
 from crashlens.llm import byte_encoding as be
+from crashlens.llm import queries
 from crashlens.llm.patterns import EVERY_CHARACTER
 
 
@@ -58,3 +60,13 @@ def test_repeated_rows_no_rows_and_missing_ids(spark):
     assert be.encode_documents(docs, chunk_chars=30, overlap=8).groupBy("ids").count().first()["count"] == 3
     assert be.encode_documents(docs.limit(0)).count() == 0
     assert be.decode_documents(spark.createDataFrame([(1, None)], "k int, ids binary")).first().decoded is None
+
+
+def test_digests_of_the_documents_table(spark, root, library):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/sf0.001/documents.parquet").collect()}
+    found = queries.byte_encoded_documents(spark, f"{root}/sf0.001").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        ids = np.array(library.encode_ordinary(texts[r.doc_id]), "<u4")
+        expected = len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == expected

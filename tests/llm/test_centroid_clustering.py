@@ -9,6 +9,7 @@ import random
 import pytest
 
 from crashlens.llm import centroid_clustering as cc
+from crashlens.llm import queries
 
 
 def _expected(rows: list[tuple], dimensions: int, clusters: int, rounds: int) -> dict[int, tuple]:
@@ -57,3 +58,13 @@ def test_few_vectors_and_none(spark):
     two = cc.cluster_vectors(spark.createDataFrame([(1, [0.5]), (1, [0.5]), (2, [9.0])], kind), 1).collect()
     assert len(two) == 3 and {r.inertia for r in two} == {0}
     assert cc.cluster_vectors(spark.createDataFrame([], kind), 1).collect() == []
+
+
+def test_clusters_of_the_embeddings_table(spark, root):
+    rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{root}/sf0.001/embeddings.parquet").collect()]
+    expected = {
+        k: (*found[:4], hashlib.sha256(",".join(map(str, found[4])).encode()).hexdigest())
+        for k, found in _expected(rows, 64, 16, 3).items()
+    }
+    found = queries.vector_clusters(spark, f"{root}/sf0.001").collect()
+    assert {r.vec_id: (r.cluster, r.distance, r.cluster_inertia, r.inertia, r.centroid_sha256) for r in found} == expected
