@@ -11,10 +11,17 @@ occurrence of each are marked.
 Runs that repeat within one task are settled there and stay behind, so a
 passage that a large share of all documents carries reaches its bucket once
 from each task.
+
+A bucket is read as a stream.  One that is larger than a task should hold isn't
+solved but dealt again, piece by piece: first by other bits of the minimisers,
+then by whole windows, so that a word triple common to many different passages
+is spread too.  Equal windows always stay together, and each piece settles its
+own repeats, so every pass leaves less.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +33,15 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.batches import offsets_of, runs, sliced, split_words
 from crashlens.llm.vocabulary import word_codes
+from crashlens.sources.sinks import written
 
 WINDOW = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 RANGES = "key long, begin long, stop long"
+#: Words that a task holds at once, and the buckets that a larger bucket is dealt to.
+BUCKET_BYTES, DEALT_TO = 16 << 20, 256
+#: However long the words are, so many pieces of a bucket are held, so that dealing ends.
+LEAST_HELD = 4
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -38,10 +50,14 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _MIX
 
 
+def _triples(hashes: np.ndarray) -> np.ndarray:
+    """A hash of every three consecutive words."""
+    return _mixed((hashes[:-2] * _MIX + hashes[1:-1]) * _MIX + hashes[2:])
+
+
 def _minimisers(hashes: np.ndarray) -> np.ndarray:
     """For each place, the smallest hash of the word triples in the window that begins there."""
-    least = _mixed((hashes[:-2] * _MIX + hashes[1:-1]) * _MIX + hashes[2:])
-    width = 1
+    least, width = _triples(hashes), 1
     while 2 * width <= WINDOW - 2:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = WINDOW - 2 - width
@@ -96,14 +112,25 @@ def _packed(keys: np.ndarray, places: np.ndarray, counts: np.ndarray, words: pa.
     return _stream(pa.RecordBatch.from_arrays([pa.array(keys), pa.array(places), texts], ["key", "place", "words"]))
 
 
+def _named(distinct: pa.Array) -> np.ndarray:
+    """A hash of each word, the same in every task."""
+    return np.array([xxhash.xxh64_intdigest(w) for w in distinct.to_numpy(zero_copy_only=False)], np.uint64)
+
+
+def _by_bucket(buckets: np.ndarray) -> Iterator[np.ndarray]:
+    """The indices of each bucket's runs, in their order."""
+    order = np.argsort(buckets, kind="stable")
+    cuts = np.flatnonzero(np.r_[True, np.diff(buckets[order]) != 0, True]).tolist()
+    return (order[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
 def _window_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack the windows of a batch by bucket; runs settled here go out as ranges without words."""
     words, counts = split_words(batch.column("text"))
     if len(words) < WINDOW:
         return
     distinct, codes = word_codes(words)
-    named = np.array([xxhash.xxh64_intdigest(w) for w in distinct.to_numpy(zero_copy_only=False)], np.uint64)
-    least = _minimisers(named[codes])
+    least = _minimisers(_named(distinct)[codes])
     owner = np.repeat(np.arange(len(counts)), counts)
     inside = owner[: len(least)] == owner[WINDOW - 1 :]
     new = np.r_[True, (least[1:] != least[:-1]) | ~inside[:-1]] & inside
@@ -119,11 +146,8 @@ def _window_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch
     settled = _repeats(codes, starts, sizes, keys, places)
     bucket = (least[starts] % np.uint64(buckets)).astype(np.int64)
     bucket[settled] = -1
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True]).tolist()
     names, frames = [], []
-    for a, b in zip(cuts, cuts[1:]):
-        of = order[a:b]
+    for of in _by_bucket(bucket):
         if bucket[of[0]] < 0:
             # Any bucket will do: the ranges are only handed on.
             names.append(int(starts[of[0]]) % buckets)
@@ -132,37 +156,121 @@ def _window_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch
             names.append(int(bucket[of[0]]))
             own = words.take(pa.array(runs(starts[of], sizes[of])))
             frames.append(_packed(keys[of], places[of], sizes[of], own))
-    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(frames, pa.binary())], ["bucket", "frame"])
+    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(frames, pa.binary())], ["bucket", "frame"])
+
 
+def _joined(pieces: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the pieces' runs, and each run's length, key and place."""
+    words, sizes = split_words(pa.concat_arrays([b.column("words") for b in pieces]))
+    keys, places = (np.concatenate([b.column(c).to_numpy() for b in pieces]) for c in ("key", "place"))
+    return words, sizes, keys, places
 
-def _bucket_repeats(frames: list[bytes]) -> Iterator[pa.RecordBatch]:
+
+def _single_windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's run, and its place in the run, for runs of these lengths."""
+    windows = sizes - WINDOW + 1
+    return np.repeat(np.arange(len(sizes)), windows), runs(np.zeros(len(sizes), np.int64), windows)
+
+
+def _bucket_repeats(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Ranges of words covered by windows of one bucket that occur earlier."""
-    batches = [pa.ipc.open_stream(f).read_next_batch() for f in frames]
-    yield from (b for b in batches if "begin" in b.schema.names)
-    batches = [b for b in batches if "words" in b.schema.names]
-    if not batches:
-        return
-    words, sizes = split_words(pa.concat_arrays([b.column("words") for b in batches]))
+    words, sizes, keys, places = _joined(pieces)
     _, codes = word_codes(words)
-    keys, places = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("key", "place"))
     starts = offsets_of(sizes)[:-1]
     order = np.lexsort((places, keys))
-    starts, windows, keys, places = starts[order], sizes[order] - WINDOW + 1, keys[order], places[order]
-    step = runs(np.zeros(len(starts), np.int64), windows)
-    run = np.repeat(np.arange(len(starts)), windows)
+    starts, keys, places = starts[order], keys[order], places[order]
+    run, step = _single_windows(sizes[order])
     place = places[run] + step
     repeated = _repeats(codes, starts[run] + step, np.full(len(run), WINDOW), keys[run], place)
     # Neighbouring windows of a run make one range.
     begins = repeated & np.r_[True, ~repeated[:-1] | (run[1:] != run[:-1])]
     stops = repeated & np.r_[~repeated[1:] | (run[1:] != run[:-1]), True]
-    yield _ranges(keys[run[begins]], place[begins], place[stops] + WINDOW)
+    return _ranges(keys[run[begins]], place[begins], place[stops] + WINDOW)
+
+
+def _dealt_again(pieces: list[pa.RecordBatch], bucket: int, deal: int) -> tuple[pa.RecordBatch, list[int], list[bytes]]:
+    """Ranges of the runs that repeat within ``pieces``, and the other runs packed by new buckets.
+
+    The second deal keeps runs whole, since all windows of a run share their
+    minimiser; later ones take every window alone.
+    """
+    words, sizes, keys, places = _joined(pieces)
+    distinct, codes = word_codes(words)
+    named = _named(distinct)[codes]
+    starts = offsets_of(sizes)[:-1]
+    if deal == 2:
+        hashes = _minimisers(named)[starts]
+    else:
+        run, step = _single_windows(sizes)
+        starts, keys, places, sizes = starts[run] + step, keys[run], places[run] + step, np.full(len(run), WINDOW)
+        hashes = _run_hashes(named, starts, sizes)
+    order = np.lexsort((places, keys))
+    starts, sizes, keys, places, hashes = (x[order] for x in (starts, sizes, keys, places, hashes))
+    settled = _repeats(codes, starts, sizes, keys, places)
+    left = np.flatnonzero(~settled)
+    # Different bits of the hash in every deal.
+    part = (_mixed(hashes[left] + np.uint64(deal)) >> np.uint64(32)) % np.uint64(DEALT_TO)
+    names, frames = [], []
+    for of in _by_bucket(part.astype(np.int64)):
+        names.append((bucket * DEALT_TO + int(part[of[0]])) % (1 << 62))
+        of = left[of]
+        own = words.take(pa.array(runs(starts[of], sizes[of])))
+        frames.append(_packed(keys[of], places[of], sizes[of], own))
+    return _ranges(keys[settled], places[settled], places[settled] + sizes[settled]), names, frames
 
 
-def repeated_ranges(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def _found(ranges: pa.RecordBatch) -> pa.RecordBatch:
+    """Ranges as rows of a solved bucket."""
+    n = ranges.num_rows
+    return pa.RecordBatch.from_arrays(
+        [*ranges.columns, pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], ["key", "begin", "stop", "bucket", "frame"]
+    )
+
+
+def _left(names: list[int], frames: list[bytes]) -> pa.RecordBatch:
+    """Packed runs as rows for the next deal."""
+    nothing = [pa.nulls(len(names), pa.int64())] * 3
+    return pa.RecordBatch.from_arrays(
+        [*nothing, pa.array(names, pa.int64()), pa.array(frames, pa.binary())], ["key", "begin", "stop", "bucket", "frame"]
+    )
+
+
+def _solved(dealt: DataFrame, deal: int, bucket_bytes: int) -> DataFrame:
+    """The ranges found in buckets of up to ``bucket_bytes``, and the runs of larger ones for the next deal."""
+
+    def again(held: list[pa.RecordBatch], bucket: int) -> Iterator[pa.RecordBatch]:
+        ranges, names, frames = _dealt_again(held, bucket, deal + 1)
+        yield _found(ranges)
+        yield _left(names, frames)
+
+    def find(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held, size, whole = key[0].as_py(), [], 0, True
+        for batch in batches:
+            for frame in batch.column("frame"):
+                piece = pa.ipc.open_stream(frame.as_buffer()).read_next_batch()
+                if "begin" in piece.schema.names:
+                    yield _found(piece)
+                    continue
+                if len(held) >= LEAST_HELD and size + piece.nbytes > bucket_bytes:
+                    yield from again(held, bucket)
+                    held, size, whole = [], 0, False
+                held.append(piece)
+                size += piece.nbytes
+        if held and whole:
+            yield _found(_bucket_repeats(held))
+        elif held:
+            yield from again(held, bucket)
+
+    return dealt.groupBy("bucket").applyInArrow(find, f"{RANGES}, bucket long, frame binary")
+
+
+def repeated_ranges(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Word ranges (``key``, ``begin``, ``stop``) covered by windows that occur earlier in the corpus.
 
     Earlier means a smaller key, or the same key and an earlier place.  Ranges
-    may overlap.
+    may overlap.  Buckets of more than ``bucket_bytes`` are dealt again.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -171,12 +279,13 @@ def repeated_ranges(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         for batch in sliced(batches, "text", 16 << 20):
             yield from _window_runs(batch, buckets)
 
-    def find(group: pa.Table) -> pa.Table:
-        found = list(_bucket_repeats(group.column("frame").to_pylist()))
-        return pa.Table.from_batches(found, found[0].schema)
-
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("text is not null")
-    return rows.mapInArrow(pack, "bucket int, frame binary").groupBy("bucket").applyInArrow(find, RANGES)
+    dealt, deal, solved = rows.mapInArrow(pack, "bucket long, frame binary"), 1, []
+    while deal == 1 or not dealt.isEmpty():
+        result = written(_solved(dealt, deal, bucket_bytes), "repeated_ranges")
+        solved.append(result.where("frame is null").select("key", "begin", "stop"))
+        dealt, deal = result.where("frame is not null").select("bucket", "frame"), deal + 1
+    return functools.reduce(DataFrame.unionByName, solved)
 
 
 def _without_ranges(texts: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from crashlens.llm import repeated_passages as rp
 
@@ -51,6 +52,26 @@ def test_equal_hashes_of_different_windows(monkeypatch):
     assert repeated.tolist() == [False, False, True, True, True]
 
 
+def test_buckets_too_large_for_a_task_are_dealt_again(spark, monkeypatch):
+    rng = random.Random(5)
+    draw = lambda n: " ".join(f"w{rng.randrange(500)}" for _ in range(n))
+    # One passage in every text, and in many different passages one word triple, which is their minimiser.
+    passage = draw(30)
+    triple = min((f"x{k} y z" for k in range(5000)), key=lambda t: rp._triples(rp._named(pa.array(t.split())))[0])
+    texts = [f"{draw(12)} {passage} {draw(19)} {triple} {draw(25)}" for _ in range(300)]
+    texts += [*texts[:20], "same " * 90]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(48)
+    deals = []
+    solved = rp._solved
+    monkeypatch.setattr(rp, "_solved", lambda dealt, deal, size: deals.append(deal) or solved(dealt, deal, size))
+    covered: dict[int, set[int]] = {}
+    for r in rp.repeated_ranges(docs, bucket_bytes=2000).collect():
+        covered.setdefault(r.key, set()).update(range(r.begin, r.stop))
+    assert len(deals) > 2
+    expected = {k: n for k, (_, n, _) in plain_kept(dict(enumerate(texts))).items() if n}
+    assert {k: len(places) for k, places in covered.items()} == expected
+
+
 def test_empty_table(spark):
     assert rp.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
