@@ -3,12 +3,14 @@
 The benchmark's passages form a TF-IDF matrix whose word weights come from all
 documents.  A randomised singular value decomposition, each step of which is a
 Spark job over the passages, gives a space of at most :data:`RANK` dimensions.
-Every document is cut into overlapping windows of about the passages' lengths;
-windows with enough of the benchmark's words in and around them to pass the check
-below are folded into that space and compared with all passages by cosine.
+Every document is cut into overlapping windows of about the passages' lengths.
+Windows that have enough words of some passage's answer in and around them are
+folded into that space and compared with all passages by cosine.
 
 Close pairs are checked word by word: the longest common subsequence must cover
-most of the passage, and the passage's answer must be there.
+most of the passage, and the passage's answer must be there.  Since only words of
+an answer lead to a window, and answers are rare words, ordinary text costs
+little however many passages there are; no match is lost by it.
 
 The passages are searched for in blocks of a fixed size, each of which passes
 over all documents, so that what every task holds doesn't grow with the
@@ -27,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, runs, sliced, split_words
+from crashlens.llm.batches import offsets_of, runs, sliced, split_words, sums_by_run
 from crashlens.llm.vocabulary import word_codes
 from crashlens.sources.sinks import written
 
@@ -38,6 +40,8 @@ LEAST_COSINE = 0.5
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.5
 #: Without a given answer, a passage's rarest words stand for it.
 ANSWER_WORDS = 10
+#: Words whose answers are looked up at once.
+LOOKED_UP = 32_768
 PUNCTUATION = ".,;:!?\"'()[]{}«»“”‘’…-–—"
 
 
@@ -55,6 +59,21 @@ class Passage:
     answer: frozenset
 
 
+@dataclass(frozen=True)
+class Answers:
+    """The passages whose answer has a term, term by term, and each passage's answer."""
+
+    starts: np.ndarray
+    passages: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def needed(self) -> np.ndarray:
+        """The least number of answer words that each passage's match has."""
+        return np.maximum(1, np.ceil(LEAST_ANSWER * self.sizes - 1e-9)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Index:
     """What a search for one block of passages needs."""
@@ -65,6 +84,14 @@ class Index:
     passages: list[Passage]
     vectors: np.ndarray
 
+    @functools.cached_property
+    def answers(self) -> Answers:
+        sizes = np.array([len(p.answer) for p in self.passages])
+        terms = np.concatenate([sorted(p.answer) for p in self.passages]).astype(np.int64)
+        by_term = np.argsort(terms, kind="stable")
+        starts = offsets_of(np.bincount(terms, minlength=len(self.terms)))
+        return Answers(starts, np.repeat(np.arange(len(sizes)), sizes)[by_term], terms, sizes)
+
     def spans(self) -> dict[int, np.ndarray]:
         """Passages by the length of the windows that they are compared with."""
         # Lengths go up by half powers of two, so a window is at most 1.5 times as long as its passages.
@@ -151,22 +178,24 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 def build_index(docs: DataFrame, rows: list, n_docs: int) -> Index | None:
     """The index of a block of benchmark ``rows`` (``item``, ``text``, ``answer``); ``None`` without words."""
     words = [terms_of(split_words(pa.array([row.text], pa.string()))[0]) for row in rows]
-    terms = pc.unique(pa.concat_arrays([*words, pa.array([], pa.string())]))
+    answers = [terms_of(split_words(pa.array([row.answer], pa.string()))[0]) for row in rows]
+    terms = pc.unique(pa.concat_arrays([*words, *answers, pa.array([], pa.string())]))
     if not len(terms):
         return None
     weights = np.log1p(n_docs / np.maximum(document_frequencies(docs, terms), 1))
     passages = []
-    for row, own in zip(rows, words):
+    for row, own, answer in zip(rows, words, answers):
         places = pc.index_in(own, terms).to_numpy(zero_copy_only=False).astype(np.int64)
         if not len(places):
             continue
-        if row.answer:
-            answer = terms_of(split_words(pa.array([row.answer]))[0])
-            key = pc.fill_null(pc.index_in(answer, terms), -1).to_pylist()
+        if len(answer):
+            key = pc.index_in(answer, terms).to_pylist()
         else:
             distinct = np.unique(places)
             key = distinct[np.argsort(-weights[distinct], kind="stable")][:ANSWER_WORDS].tolist()
         passages.append(Passage(row.item, places, frozenset(key)))
+    if not passages:
+        return None
     matrix = []
     for passage in passages:
         own, times = np.unique(passage.terms, return_counts=True)
@@ -181,20 +210,35 @@ def build_index(docs: DataFrame, rows: list, n_docs: int) -> Index | None:
     return Index(terms, weights, basis, passages, vectors)
 
 
-def may_match(places: np.ndarray, begin: np.ndarray, end: np.ndarray, passages: list[Passage]) -> np.ndarray:
-    """Which stretches of a text have as many benchmark words and answer words as the least demanding passage needs.
+def answered(places: np.ndarray, index: Index, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of ``places`` with as many words of a passage's answer as a match needs: passage, first and last place.
 
-    No stretch that passes the word-by-word check with one of ``passages`` is left out.
+    ``reach`` holds the length of text in which each passage's words are looked for.
     """
-    asked = np.unique(np.concatenate([list(p.answer) for p in passages]))
-    enough = np.ones(len(begin), bool)
-    for counted, least in (
-        (places >= 0, LEAST_COMMON * min(len(p.terms) for p in passages)),
-        (np.isin(places, asked), LEAST_ANSWER * min(len(p.answer) for p in passages)),
-    ):
-        total = np.concatenate(([0], np.cumsum(counted)))
-        enough &= total[end] - total[begin] >= least
-    return enough
+    answers, needed = index.answers, index.answers.needed
+    sizes = np.diff(answers.starts)
+    found = []
+    # Each part overlaps the next one, so that no stretch is cut.
+    for part in range(0, len(places), LOOKED_UP):
+        own = places[part : part + LOOKED_UP + int(reach.max())]
+        at = np.flatnonzero(own >= 0)
+        times = sizes[own[at]]
+        passages = answers.passages[runs(answers.starts[own[at]], times)]
+        order = np.sort(passages * len(own) + np.repeat(at, times))
+        passages, at = np.divmod(order, len(own))
+        last = np.arange(len(at)) + needed[passages] - 1
+        inside = np.flatnonzero(last < len(at))
+        last = last[inside]
+        near = (passages[last] == passages[inside]) & (at[last] - at[inside] < reach[passages[inside]])
+        found.append((passages[inside[near]], part + at[inside[near]], part + at[last[near]]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def holding(first: np.ndarray, last: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which ranges from ``begin`` to before ``end`` hold one of the stretches from ``first`` to ``last``."""
+    order = np.argsort(first)
+    soonest = np.r_[np.minimum.accumulate(last[order][::-1])[::-1], np.iinfo(np.int64).max]
+    return soonest[np.searchsorted(first[order], begin)] < end
 
 
 def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int, float]]:
@@ -202,7 +246,18 @@ def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
     starts = offsets_of(counts)
     # Index -1, an unknown word, adds nothing.
     weighted = np.vstack([index.basis * index.weights[:, None], np.zeros(index.basis.shape[1])]).astype(np.float32)
-    for size, of in index.spans().items():
+    spans = index.spans()
+    reach, span = np.zeros(len(index.passages), np.int64), np.zeros(len(index.passages), np.int64)
+    for size, of in spans.items():
+        reach[of], span[of] = 2 * size, size
+    if not len(places):
+        return
+    asked, asked_first, asked_last = answered(places, index, reach)
+    answers, needed = index.answers, index.answers.needed
+    answer_starts = offsets_of(answers.sizes)
+    # The last place stands for unknown words.
+    present = np.zeros(len(index.terms) + 1, bool)
+    for size, of in spans.items():
         step = size // 4
         # The last window of a text may run short.
         per_text = np.maximum(0, -(-(counts - size) // step)) + (counts > 0)
@@ -211,8 +266,9 @@ def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
         end = np.minimum(begin + size, starts[text + 1])
         # As far around the window as the longest passage is looked for.
         first, last = np.maximum(begin - size // 2, starts[text]), np.minimum(end + size // 2, starts[text + 1])
-        likely = may_match(places, first, last, [index.passages[number] for number in of])
-        text, begin, end = text[likely], begin[likely], end[likely]
+        own = span[asked] == size
+        likely = holding(asked_first[own], asked_last[own], first, last)
+        text, begin, end, first, last = (x[likely] for x in (text, begin, end, first, last))
         for part in range(0, len(text), 2048):
             a, b = begin[part : part + 2048], end[part : part + 2048]
             folded = np.zeros((len(a), weighted.shape[1]), np.float32)
@@ -220,8 +276,17 @@ def candidates(places: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
                 folded += weighted[np.where(a + place < b, places[np.minimum(a + place, len(places) - 1)], -1)]
             folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
             cosine = folded @ index.vectors[of].T
-            for row, column in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                yield int(text[part + row]), int(a[row]), int(b[row]), int(of[column]), float(cosine[row, column])
+            for row, close in enumerate(cosine >= LEAST_COSINE):
+                columns = np.flatnonzero(close)
+                numbers = of[columns]
+                around = places[first[part + row] : last[part + row]]
+                present[around] = True
+                present[-1] = False
+                there = present[answers.terms[runs(answer_starts[numbers], answers.sizes[numbers])]]
+                enough = sums_by_run(there.astype(np.int64), answers.sizes[numbers]) >= needed[numbers]
+                present[around] = False
+                for column in columns[enough]:
+                    yield int(text[part + row]), int(a[row]), int(b[row]), int(of[column]), float(cosine[row, column])
 
 
 def _matches(batch: pa.RecordBatch, index: Index) -> Iterator[tuple]:
