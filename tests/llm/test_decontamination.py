@@ -122,3 +122,22 @@ def test_key_and_item_of_one_name(corpus):
     docs, _, _ = corpus
     found = dc.find_benchmark_passages(docs, docs.where("doc_id = 5"), item="doc_id")
     assert found.columns[:2] == ["doc_id", "benchmark_doc_id"] and found.where("doc_id = benchmark_doc_id").count() == 1
+
+
+def test_stretches_with_enough_answer_words_are_those_of_a_plain_search(monkeypatch):
+    monkeypatch.setattr(dc, "LOOKED_UP", 37)
+    rng = np.random.default_rng(3)
+    answers = [frozenset(rng.choice(60, size, replace=False).tolist()) for size in (1, 2, 5, 9, 10, 10)]
+    passages = [dc.Passage(k, np.arange(8), answer) for k, answer in enumerate(answers)]
+    index = dc.Index(pa.array(range(60)), np.ones(60), np.zeros((60, 1)), passages, np.zeros((6, 1)))
+    places = rng.integers(-1, 60, 600)
+    begin = np.arange(0, 590, 3)
+    end = np.minimum(begin + 16, 600)
+    number, first, last = dc.answered(places, index, np.full(6, 16))
+    for k, answer in enumerate(answers):
+        held = dc.holding(first[number == k], last[number == k], begin, end)
+        for a, b, found in zip(begin, end, held):
+            words = [w for w in places[a:b].tolist() if w in answer]
+            # Repeated words may let a stretch through, but none with enough different ones is missed.
+            assert found == (len(words) >= dc.LEAST_ANSWER * len(answer))
+            assert found or len(set(words)) < dc.LEAST_ANSWER * len(answer)
