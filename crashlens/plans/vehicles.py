@@ -13,36 +13,56 @@ from crashlens.sources.sinks import written
 
 UNIT = ["CRASH_ID", "UNIT_NBR"]
 VIN_LENGTH = 17
+#: First place and length of the parts by which numbers are compared.
+VIN_PARTS = ((1, 6), (7, 5), (12, 6))
 VIEWS = {"make": "VEH_MAKE_ID", "body_style": "VEH_BODY_STYL_ID", "damage": "VEH_DMAG_SCL_1_ID"}
 
 
 def repeat_vehicles(units: DataFrame) -> DataFrame:
     """Units of vehicles that were in at least two crashes, one wrong character of the number allowed.
 
-    Every distinct vehicle number is listed once for each place, with the
-    character there left out; numbers that share such an entry differ at most
-    there.  They are linked to the first of them only, which connects them all,
-    so frequent entries make no pairs.  Chains of links are one vehicle, named by
-    the number that most of its units have.
+    Numbers that differ in one place at most are linked (:func:`near_numbers`),
+    and chains of links are one vehicle, named by the number that most of its
+    units have.  Numbers of one crash without a link are left out before their
+    units are looked up.
     """
     vin = F.upper(F.regexp_replace("VIN", r"\A\s+|\s+\z", ""))
-    named = units.select(*UNIT, vin.alias("vin")).where(F.char_length("vin") == VIN_LENGTH).distinct()
-    named = written(named, "vehicle-numbers")
-    numbers = written(named.groupBy("vin").agg(F.count("*").alias("units")), "distinct-vehicle-numbers")
-    places = F.explode(F.sequence(F.lit(1), F.lit(VIN_LENGTH)))
-    without = F.concat(F.expr("substr(vin, 1, place - 1)"), F.expr("substr(vin, place + 1)"))
-    entries = numbers.select("vin", places.alias("place")).select("vin", "place", without.alias("others"))
-    firsts = entries.groupBy("place", "others").agg(F.min("vin").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = entries.join(firsts, ["place", "others"]).where("vin <> first").select("vin", "first")
-    components = connected_components(links, "vin", "first")
-    grouped = numbers.join(components, F.col("vin") == F.col("node"), "left").select(
-        "vin", "units", F.coalesce("component", "vin").alias("component")
-    )
-    usual = Window.partitionBy("component").orderBy(F.desc("units"), "vin")
-    vehicles = written(grouped.select("vin", F.first("vin").over(usual).alias("vehicle")), "vehicles")
-    seen = named.join(vehicles, "vin")
-    crashes = seen.select("vehicle", CRASH).distinct().groupBy("vehicle").agg(F.count("*").alias("crash_count"))
-    return seen.join(crashes.where("crash_count > 1"), "vehicle").select(*UNIT, "vin", "vehicle", "crash_count")
+    named = units.select(*UNIT, vin.alias("vin")).where(F.char_length("vin") == VIN_LENGTH)
+    several = (F.min(CRASH) != F.max(CRASH)).alias("several_crashes")
+    numbers = written(named.groupBy("vin").agg(several), "vehicle-numbers")
+    linked = connected_components(near_numbers(numbers.select("vin")), "vin", "first").withColumnRenamed("node", "vin")
+    alone = numbers.where("several_crashes").join(linked, "vin", "left_anti").select("vin", F.col("vin").alias("component"))
+    seen = written(named.join(linked.unionByName(alone), "vin").distinct(), "repeated-vehicles")
+    usual = F.min_by("vin", F.struct(-F.col("units"), "vin")).alias("vehicle")
+    names = seen.groupBy("component", "vin").agg(F.count("*").alias("units")).groupBy("component").agg(usual)
+    crashes = seen.select("component", CRASH).distinct().groupBy("component").agg(F.count("*").alias("crash_count"))
+    vehicles = names.join(crashes.where("crash_count > 1"), "component")
+    return seen.join(vehicles, "component").select(*UNIT, "vin", "vehicle", "crash_count")
+
+
+def near_numbers(numbers: DataFrame) -> DataFrame:
+    """Links ``vin`` to ``first`` that connect all distinct numbers differing in exactly one place.
+
+    Such numbers agree in all but one of the parts, so each number is shuffled once
+    for each part, by its other parts.  The place is looked for only among numbers
+    that met there, without another shuffle: those that agree in all other places
+    are linked to the first of them, so large groups make no pairs.
+    """
+    parts = [
+        F.struct(
+            F.lit(start).alias("start"), F.expr(f"substr(vin, {start}, {length})").alias("part"),
+            F.expr(f"concat(substr(vin, 1, {start - 1}), substr(vin, {start + length}))").alias("others"),
+        )
+        for start, length in VIN_PARTS
+    ]
+    met = Window.partitionBy("start", "others")
+    entries = numbers.select(F.inline(F.array(*parts))).withColumn("n", F.count("*").over(met)).where("n > 1")
+    places = entries.select("start", "others", "part", F.explode(F.expr("sequence(1, char_length(part))")).alias("place"))
+    rest = F.expr("concat(substr(part, 1, place - 1), substr(part, place + 1))")
+    alike = Window.partitionBy("start", "others", "place", "rest")
+    firsts = places.withColumn("rest", rest).withColumn("first_part", F.min("part").over(alike)).where("part <> first_part")
+    whole = "concat(substr(others, 1, start - 1), {}, substr(others, start))"
+    return firsts.select(F.expr(whole.format("part")).alias("vin"), F.expr(whole.format("first_part")).alias("first"))
 
 
 REPEAT_VEHICLES_SQL = r"""

@@ -31,5 +31,20 @@ def test_a_vehicle_is_followed_over_a_chain_of_misread_numbers(spark):
     assert sorted((r.CRASH_ID, r.vehicle, r.crash_count) for r in found) == [(k, base, 4) for k in (1, 2, 3, 4)]
 
 
+def test_near_numbers_meet_with_one_shuffle_of_each_part(spark):
+    """Numbers made up for the test: each base, and one copy for every place with another character there."""
+    def differ(a, b):
+        return sum(x != y for x, y in zip(a, b))
+
+    bases = ["1HGCM82633A004352", "5YJSA1E26HF000337"]
+    numbers = bases + [b[:k] + "Q" + b[k + 1:] for b in bases for k in range(17)] + ["1HGCM82633A00QQQ2"]
+    links = vehicles.near_numbers(spark.createDataFrame([(n,) for n in numbers], "vin string"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    found = {frozenset(r) for r in links.collect()}
+    assert all(differ(*pair) == 1 for pair in found)
+    assert {frozenset((b, n)) for b in bases for n in numbers if differ(b, n) == 1} <= found
+
+
 def test_no_units(spark):
     assert vehicles.repeat_vehicles(spark.createDataFrame([], "CRASH_ID long, UNIT_NBR int, VIN string")).count() == 0
