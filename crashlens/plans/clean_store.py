@@ -39,6 +39,16 @@ def with_standard_labels(df: DataFrame, fixes: DataFrame, sizes: Mapping[str, in
     return df
 
 
+def with_orphans_marked(df: DataFrame, unit_keys: DataFrame) -> DataFrame:
+    """``df`` with a column ``orphan``: whether ``unit_keys`` lack the row's unit.
+
+    Always a shuffled join: the keys' size is guessed too low from the files of
+    units, and every table's job would then hold all of them on the driver.
+    """
+    known = unit_keys.withColumn("known", F.lit(True)).hint("merge")
+    return df.join(known, UNIT, "left").select(*df.columns, F.col("known").isNull().alias("orphan"))
+
+
 def build_clean_store(spark: SparkSession, tables: Mapping[str, DataFrame], store: str) -> DataFrame:
     """Clean the six tables, publish them in the folder ``store``, and count what was changed, one row per table.
 
@@ -55,7 +65,7 @@ def build_clean_store(spark: SparkSession, tables: Mapping[str, DataFrame], stor
     per_column = fixes.groupBy("table_name", "column_name").agg(F.count("*").alias("n"), F.sum("row_count").alias("rows"))
     # One row per label column.
     changes = per_column.collect()
-    known = distinct_keys(tables["units"], UNIT).withColumn("known", F.lit(True))
+    unit_keys = distinct_keys(tables["units"], UNIT)
 
     def write(name: str) -> tuple:
         own = [row for row in changes if row.table_name == name]
@@ -64,7 +74,7 @@ def build_clean_store(spark: SparkSession, tables: Mapping[str, DataFrame], stor
         if name in ONE_RECORD:
             clean = clean.distinct()
         if name in OF_UNITS:
-            clean = clean.join(known, UNIT, "left").select(*delivered.columns, F.col("known").isNull().alias("orphan"))
+            clean = with_orphans_marked(clean, unit_keys)
         else:
             clean = clean.withColumn("orphan", F.lit(False))
         clean.write.partitionBy("orphan").parquet(f"{folder}/tables/{name}")

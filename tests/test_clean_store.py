@@ -49,3 +49,11 @@ def test_labels_are_corrected_by_either_join(spark, odd, monkeypatch):
         results.append(clean_store.with_standard_labels(units, fixes, sizes))
     assert results[0].exceptAll(results[1]).isEmpty() and results[1].exceptAll(results[0]).isEmpty()
     assert clean_store.standardise_labels({"units": results[0]}).isEmpty()
+
+
+def test_unit_keys_are_never_gathered_on_the_driver(spark, odd):
+    tables = crash_tables(spark, odd)
+    keys = tables["units"].select("CRASH_ID", "UNIT_NBR").distinct()
+    marked = clean_store.with_orphans_marked(tables["charges"], keys)
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert marked.where("orphan").exceptAll(marked.join(keys, ["CRASH_ID", "UNIT_NBR"], "left_anti").select(marked.columns)).isEmpty()
