@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.operators.relational import CRASH
+from crashlens.operators.relational import CRASH, distinct_within, partitioned_by
 
 UNIT = ["CRASH_ID", "UNIT_NBR"]
 PERSON = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
@@ -124,31 +124,35 @@ SHARED_ATTRIBUTES = {
 OUTCOME_COLUMN = "PRSN_INJRY_SEV_ID"
 
 
-def _labels(df: DataFrame) -> Column:
-    """The attributes and values that a row has, as an array without nulls and repeats."""
-    columns = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name.endswith("_ID")]
-    cells = [
-        F.struct(F.lit(SHARED_ATTRIBUTES.get(c, c)).alias("attribute"), F.col(c).alias("value"))
-        for c in columns if c != OUTCOME_COLUMN
-    ]
-    return F.array_distinct(F.filter(F.array(*cells), lambda cell: cell["value"].isNotNull()))
+def _label_columns(df: DataFrame) -> list[str]:
+    """Text columns named ``..._ID``, without the outcome."""
+    return [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name.endswith("_ID") and f.name != OUTCOME_COLUMN]
+
+
+def _cell(column: str, value: Column) -> Column:
+    return F.struct(F.lit(SHARED_ATTRIBUTES.get(column, column)).alias("attribute"), value.alias("value"))
+
+
+def _cells(column: str) -> Column:
+    """The cells of a column that holds arrays of values or null."""
+    return F.transform(F.coalesce(column, F.array().cast("array<string>")), lambda value: _cell(column, value))
 
 
 def fatality_risk_factors(units: DataFrame, persons: DataFrame) -> DataFrame:
     """For every label of units and their persons, how much more often units with it have a death.
 
     ``relative_risk`` compares with units that have only other values of the
-    attribute; it is null where there are none or none of them is fatal.
+    attribute; it is null where there are none or none of them is fatal.  Both
+    tables are shuffled once, by unit and with their labels only; repeats are
+    removed and labels named after that.
     """
+    of_units, of_persons = _label_columns(units), _label_columns(persons)
     known = units.filter(F.col("DEATH_CNT").isNotNull())
-    own = known.select(*UNIT, (F.col("DEATH_CNT") > 0).cast("int").alias("fatal"), _labels(units).alias("own")).distinct()
-    theirs = (
-        persons.select(*UNIT, F.explode(_labels(persons)).alias("cell")).distinct()
-        .groupBy(*UNIT).agg(F.collect_list("cell").alias("theirs"))
-    )
-    cells = own.join(theirs, UNIT, "left").select(
-        "fatal", F.when(F.col("theirs").isNull(), F.col("own")).otherwise(F.concat("own", "theirs")).alias("cells")
-    )
+    own = distinct_within(known.select(*UNIT, (F.col("DEATH_CNT") > 0).cast("int").alias("fatal"), *of_units), UNIT)
+    people = partitioned_by(persons.select(*UNIT, *of_persons), UNIT)
+    theirs = people.groupBy(*UNIT).agg(*[F.collect_set(c).alias(c) for c in of_persons])
+    own_cells = F.array_distinct(F.filter(F.array(*[_cell(c, F.col(c)) for c in of_units]), lambda cell: cell["value"].isNotNull()))
+    cells = own.join(theirs, UNIT, "left").select("fatal", F.concat(own_cells, *map(_cells, of_persons)).alias("cells"))
     # A cell without a value counts the units that have any value of the attribute.
     any_value = F.array_distinct(F.transform(
         "cells", lambda c: F.struct(c["attribute"].alias("attribute"), F.lit(None).cast("string").alias("value"))
@@ -158,12 +162,14 @@ def fatality_risk_factors(units: DataFrame, persons: DataFrame) -> DataFrame:
         .groupBy("cell.attribute", "cell.value")
         .agg(F.count(F.lit(1)).alias("unit_count"), F.sum("fatal").alias("fatal_count"))
     )
-    totals = counts.filter(F.col("value").isNull()).select(
-        "attribute", F.col("unit_count").alias("all_units"), F.col("fatal_count").alias("all_fatal")
+    of_attribute = Window.partitionBy("attribute")
+    all_units, all_fatal = (F.max(F.when(F.col("value").isNull(), F.col(c))).over(of_attribute) for c in ("unit_count", "fatal_count"))
+    compared = counts.select(
+        "*", (all_units - F.col("unit_count")).alias("other_units"), (all_fatal - F.col("fatal_count")).alias("other_fatal")
     )
-    other_units, other_fatal = F.col("all_units") - F.col("unit_count"), F.col("all_fatal") - F.col("fatal_count")
+    other_units, other_fatal = F.col("other_units"), F.col("other_fatal")
     risk = (F.col("fatal_count") / F.col("unit_count")) / (other_fatal / F.nullif(other_units, F.lit(0)))
-    return counts.filter(F.col("value").isNotNull()).join(totals, "attribute").select(
+    return compared.filter(F.col("value").isNotNull()).select(
         "attribute", "value", "unit_count", "fatal_count", F.when(other_fatal > 0, risk).alias("relative_risk")
     )
 

@@ -10,6 +10,7 @@ import pytest
 from crashlens import entrypoints as ep
 from crashlens.plans import crash_patterns as patterns
 from crashlens.plans import record_checks
+from crashlens.sources.tables import crash_tables
 from tests.oracle import assert_same, duckdb_rows
 
 EXACT = [
@@ -81,3 +82,9 @@ def test_spellings_by_hand(spark):
     df = spark.createDataFrame(rows, "STATE_ID string")
     got = {tuple(r) for r in record_checks.standardise_labels({"t": df}).collect()}
     assert got == {("t", "STATE_ID", "texas ", "Texas", 1), ("t", "STATE_ID", "b", "B", 1)}
+
+
+def test_risk_factors_shuffle_each_table_once_by_unit(spark, odd):
+    tables = crash_tables(spark, odd)
+    plan = patterns.fatality_risk_factors(tables["units"], tables["primary_person"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(CRASH_ID") == 2
