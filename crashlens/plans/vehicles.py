@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
-from crashlens.operators.relational import CRASH
+from crashlens.operators.relational import CRASH, partitioned_by
 from crashlens.sources.sinks import written
 
 UNIT = ["CRASH_ID", "UNIT_NBR"]
@@ -83,8 +81,10 @@ def casualty_cube(units: DataFrame) -> DataFrame:
     """Units, crashes, injuries and deaths by make, body style and damage level, with every subtotal.
 
     ``grouped_by`` names the columns that a row is not summed over; only there
-    is a null a missing label.  Each view is first folded per crash, so a crash
-    counts once in it and a very large one is few rows.
+    is a null a missing label.  Units are first folded per crash and labels, so a
+    very large crash is few rows.  In each view, the first of a crash's rows with
+    equal labels stands for the crash; those firsts are summed like the other
+    figures, so subtotals are made from one row per combination of labels.
     """
     measures = ["unit_count", "injuries", "deaths"]
     records = units.select(*UNIT, *[F.col(c).alias(name) for name, c in VIEWS.items()], "TOT_INJRY_CNT", "DEATH_CNT").distinct()
@@ -93,15 +93,27 @@ def casualty_cube(units: DataFrame) -> DataFrame:
         F.coalesce(F.sum("TOT_INJRY_CNT"), F.lit(0)).alias("injuries"),
         F.coalesce(F.sum("DEATH_CNT"), F.lit(0)).alias("deaths"),
     )
-    views = [view for size in range(len(VIEWS) + 1) for view in itertools.combinations(VIEWS, size)]
-    named = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in VIEWS])
-    per_crash = folded.groupingSets([[CRASH, *view] for view in views], CRASH, *VIEWS).agg(
-        named.alias("grouped_by"), *[F.sum(m).alias(m) for m in measures]
+    names = list(VIEWS)
+    firsts = {",".join(names): F.lit(True)}
+    # Every view is the beginning of one of three orders, so a crash's rows are sorted three times.
+    for k in range(len(names)):
+        order = names[k:] + names[:k]
+        rows = Window.partitionBy(CRASH).orderBy(*order)
+        first = firsts[""] = F.row_number().over(rows) == 1
+        for size, name in enumerate(order[:-1], 1):
+            first = first | ~F.lag(name).over(rows).eqNullSafe(F.col(name))
+            firsts[",".join(n for n in names if n in order[:size])] = first
+    crashes = {view: f"crashes_{k}" for k, view in enumerate(firsts)}
+    flagged = partitioned_by(folded, CRASH).select(*names, *measures, *[first.alias(crashes[view]) for view, first in firsts.items()])
+    combinations = flagged.groupBy(*names).agg(
+        *[F.sum(m).alias(m) for m in measures], *[F.count_if(F.col(c)).alias(c) for c in crashes.values()]
     )
-    totals = per_crash.groupBy("grouped_by", *VIEWS).agg(
-        F.count("*").alias("crash_count"), *[F.sum(m).alias(m) for m in measures]
+    named = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in names])
+    totals = combinations.cube(*names).agg(
+        named.alias("grouped_by"), *[F.sum(c).alias(c) for c in (*measures, *crashes.values())]
     )
-    return totals.select("grouped_by", *VIEWS, "unit_count", "crash_count", "injuries", "deaths")
+    crash_count = F.coalesce(*[F.when(F.col("grouped_by") == view, F.col(c)) for view, c in crashes.items()])
+    return totals.select("grouped_by", *names, "unit_count", crash_count.alias("crash_count"), "injuries", "deaths")
 
 
 CASUALTY_CUBE_SQL = """

@@ -48,3 +48,9 @@ def test_near_numbers_meet_with_one_shuffle_of_each_part(spark):
 
 def test_no_units(spark):
     assert vehicles.repeat_vehicles(spark.createDataFrame([], "CRASH_ID long, UNIT_NBR int, VIN string")).count() == 0
+
+
+def test_subtotals_are_not_made_per_crash(spark, odd):
+    plan = ep.casualty_cube(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    expanded = [line for line in plan.splitlines() if " Expand " in line]
+    assert expanded and not any("CRASH_ID" in line for line in expanded)
