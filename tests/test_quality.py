@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens import entrypoints as ep
 from crashlens.plans import quality
+from crashlens.sources.tables import crash_tables
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -69,3 +70,9 @@ def test_instants_with_the_same_local_time_are_two_values(spark):
         assert (row["row_count"], row["distinct_count"]) == (2, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_unit_detail_shuffles_each_table_once(spark, odd):
+    tables = crash_tables(spark, odd)
+    plan = quality.unit_person_detail(tables["units"], tables["primary_person"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
