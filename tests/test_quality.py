@@ -76,3 +76,9 @@ def test_unit_detail_shuffles_each_table_once(spark, odd):
     tables = crash_tables(spark, odd)
     plan = quality.unit_person_detail(tables["units"], tables["primary_person"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_summary_keeps_the_number_of_partitions(spark, odd):
+    """Partitions merged by their compressed size would take many times that in a task's memory."""
+    plan = quality.crash_summary(*crash_tables(spark, odd).values())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 5
