@@ -5,9 +5,10 @@ its checkpoint and output.  :func:`start_stream` starts a query that keeps
 running (one micro-batch per interval); the ``streaming_*`` functions process
 everything available, stop, and return the published result.  Either way a
 restart with the same work folder resumes from the checkpoint and processes
-only files that arrived since.  Micro-batches take at most
-``max_files_per_trigger`` files (default 1000), so a large backlog is worked
-off in bounded batches instead of one giant first batch.
+only files that arrived since.  Micro-batches take files of about
+:data:`~crashlens.streaming.queries.BATCH_BYTES` in all, or at most
+``max_files_per_trigger`` files where that is given, so a large backlog is
+worked off in bounded batches instead of one giant first batch.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from crashlens.operators.relational import count_rows
 from crashlens.sources.tables import schema_of
 from crashlens.streaming import queries as Q
 
-DEFAULT_FILES_PER_TRIGGER = 1000
-
 
 def _sources(spark, folders, max_files, *tables: str) -> list[DataFrame]:
     return [
@@ -89,7 +88,7 @@ def start_stream(
     folders: dict[str, str],
     work: str,
     interval: str | None = "1 minute",
-    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start streaming query ``name`` (a key of :data:`STARTERS`) and return its handle.
@@ -137,7 +136,7 @@ def streaming_motor_vehicle_units(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Running count of motor-vehicle unit rows; returns the count after all available files."""
@@ -150,7 +149,7 @@ def streaming_top_vehicle_colors(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Per-colour running counts; publishes and returns the top ten after all available files."""
@@ -163,7 +162,7 @@ def streaming_units_dedup_ingest(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each distinct unit once to a clean table; returns that table."""
@@ -176,7 +175,7 @@ def streaming_high_fatality_crashes(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Crashes with a male person and a unit with more than two deaths, over two streams."""
@@ -189,7 +188,7 @@ def streaming_insured_severe_damage_crashes(
     spark: SparkSession,
     folders: dict[str, str],
     work: str,
-    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Crashes with a no-property record and an insured, severely damaged unit, over two streams."""

@@ -37,6 +37,8 @@ UNIT = ["CRASH_ID", "UNIT_NBR"]
 
 #: Far beyond any delay of a delivery; Spark's default drops files a week older than the newest.
 MAX_FILE_AGE = "36500d"
+#: Bytes of files that a micro-batch takes: a task reads a share of them, however large the backlog is.
+BATCH_BYTES = 128 * 1024 * 1024
 #: Published results kept at a time; each one replaces the oldest.
 KEPT_RESULTS = 100
 
@@ -52,11 +54,14 @@ def stream_table(
     ``folder`` may be a pattern, which also matches a table that is one file.
     The contract schema is declared up front (streaming sources do not infer).
     A file counts however old its date is: deliveries may keep the dates of
-    their files.  ``max_files_per_trigger`` bounds the size of each micro-batch.
+    their files.  A micro-batch takes ``max_files_per_trigger`` files at most, or
+    else files of :data:`BATCH_BYTES` (a larger file alone).
     """
     reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(folder)
 
 

@@ -157,3 +157,17 @@ def test_registered_streams_read_tables_of_several_files(spark, odd, scratch_dir
     for name in ("top_vehicle_colors", "high_fatality_crashes", "insured_severe_damage_crashes"):
         assert _rows(getattr(ep, f"streaming_{name}")(spark, scratch_dir)) == _rows(getattr(ep, name)(spark, scratch_dir))
     assert _rows(ep.streaming_units_dedup_ingest(spark, scratch_dir)) == _rows(ep.deduplicate_units(spark, scratch_dir))
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, odd, scratch_dir, monkeypatch):
+    from crashlens.streaming import queries as Q
+
+    monkeypatch.setattr(Q, "BATCH_BYTES", 1)
+    folders = _folders(scratch_dir, ("units",))
+    work = os.path.join(scratch_dir, "work")
+    _deliver(spark, odd, "units", folders["units"], 0)
+    final = jobs.streaming_units_dedup_ingest(spark, folders, work)
+    delivered = spark.read.parquet(folders["units"])
+    assert _rows(final) == _rows(quality.deduplicate_units(delivered))
+    batches = [name for name in os.listdir(os.path.join(work, "checkpoint", "commits")) if name.isdigit()]
+    assert len(batches) == len(delivered.inputFiles()) > 1
