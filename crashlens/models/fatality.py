@@ -5,7 +5,8 @@ person number of the unit): vehicle kind, body style, damage level,
 contributing factor, insurance, parked flag, model year, and the person's
 type, airbag, alcohol result, gender and age.  The person's injury severity,
 death count and time of death are left out, since they restate the label.  Categorical labels are indexed and one-hot encoded (unseen or
-missing labels get their own slot), and a logistic regression is fitted
+missing labels get their own slot), all columns of a row in one step, since
+every pass over the units encodes them, and a logistic regression is fitted
 without class weights, so that its probabilities keep the true rate; it is fitted with Spark ML, so training is distributed over the units.
 
 Crashes are split by a hash of ``CRASH_ID`` into a training part and a
@@ -17,12 +18,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +49,7 @@ PERSON_CATEGORICAL = [
     "PRSN_GNDR_ID",
 ]
 CATEGORICAL = UNIT_CATEGORICAL + PERSON_CATEGORICAL
+NUMERIC = ["model_year", "model_year_missing", "age", "age_missing"]
 MISSING = "<missing>"
 
 
@@ -61,11 +68,9 @@ def unit_features(units: DataFrame, persons: DataFrame, held_out_share: int = 5)
     """
     unit_rows = units.select(*UNIT, *UNIT_CATEGORICAL, "VEH_MOD_YEAR", "DEATH_CNT").distinct()
     person_cols = PERSON_CATEGORICAL + ["PRSN_AGE"]
-    first_person = (
-        persons.select(*UNIT, "PRSN_NBR", *person_cols)
-        .distinct()
-        .groupBy(*UNIT)
-        .agg(F.min_by(F.struct(*person_cols), F.col("PRSN_NBR")).alias("_p"))
+    # Copies of a person don't change the minimum, so they need no step of their own.
+    first_person = persons.groupBy(*UNIT).agg(
+        F.min_by(F.struct(*person_cols), F.col("PRSN_NBR")).alias("_p")
     )
     joined = unit_rows.join(first_person, UNIT, "left")
     year = F.col("VEH_MOD_YEAR")
@@ -83,17 +88,52 @@ def unit_features(units: DataFrame, persons: DataFrame, held_out_share: int = 5)
     )
 
 
+class LabelVectors(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """One sparse vector per row: a slot for each label of the indexed columns, then the numeric columns.
+
+    The vectors are those of a one-hot encoder for each indexed column and a
+    vector assembler.  Those build a vector per column and row first; this
+    fills whole Arrow batches at once.  Columns indexed by ``StringIndexer``
+    carry their labels in the schema; every other column counts as numeric.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols: list[str] | None = None, outputCol: str | None = None) -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns = self.getInputCols()
+        labels = [dataset.schema[c].metadata.get("ml_attr", {}).get("vals") for c in columns]
+        is_label = np.array([v is not None for v in labels])
+        ends = np.cumsum([1 if v is None else len(v) for v in labels])
+        starts = np.concatenate([[0], ends[:-1]])
+        size = int(ends[-1])
+
+        def vectors(*batch: pa.Array) -> pa.Array:
+            rows = len(batch[0])
+            given = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
+            slots = (starts + np.where(is_label, given, 0)).astype(np.int32)
+            values = np.where(is_label, 1.0, given)
+            offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * len(batch))
+            fields = {
+                "type": pa.array(np.zeros(rows, np.int8)),  # 0: sparse
+                "size": pa.array(np.full(rows, size, np.int32)),
+                "indices": pa.ListArray.from_arrays(offsets, pa.array(slots.ravel())),
+                "values": pa.ListArray.from_arrays(offsets, pa.array(values.ravel())),
+            }
+            return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+        encode = F.arrow_udf(vectors, VectorUDT())
+        return dataset.withColumn(self.getOutputCol(), encode(*[F.col(c).cast("double") for c in columns]))
+
+
 def _pipeline() -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(
-                inputCols=encoded + ["model_year", "model_year_missing", "age", "age_missing"],
-                outputCol="features",
-            ),
+            LabelVectors(inputCols=indexed + NUMERIC, outputCol="features"),
             LogisticRegression(
                 featuresCol="features",
                 labelCol="has_death",
@@ -108,14 +148,11 @@ def _pipeline() -> Pipeline:
 def fit_fatality_model(features: DataFrame) -> FatalityModel:
     """Fit on the training crashes and measure the area under ROC on the held-out ones.
 
-    The training rows are persisted (memory, spilling to disk) for the
-    optimiser's passes and released afterwards.
+    ``features`` is read several times, so it should be stored or persisted.
+    The optimiser's passes run on vectors that the regression itself keeps in
+    memory (spilling to disk) and releases afterwards.
     """
-    train = features.filter(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = _pipeline().fit(train)
-    finally:
-        train.unpersist()
+    model = _pipeline().fit(features.filter(~F.col("held_out")))
     held_out = features.filter(F.col("held_out"))
     evaluator = BinaryClassificationEvaluator(
         labelCol="has_death", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
@@ -144,11 +181,18 @@ def unit_fatality_scores(
     With ``work_dir`` (a folder shared by the cluster) the feature table is
     written there once and every later pass (class rate, fitting, evaluation,
     scoring) reads it, instead of recomputing the unit-person join each time.
+    Without it the table is persisted while the model is fitted.
     """
     features = unit_features(units, persons)
     if work_dir:
         path = f"{work_dir.rstrip('/')}/unit_features"
         features.write.mode("overwrite").parquet(path)
         features = features.sparkSession.read.parquet(path)
-    model = fit_fatality_model(features)
+        model = fit_fatality_model(features)
+    else:
+        features.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            model = fit_fatality_model(features)
+        finally:
+            features.unpersist()
     return score_units(model, features), model.held_out_auc
